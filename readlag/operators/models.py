@@ -141,23 +141,27 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
                        keep_every: int = 10) -> LinearFit:
     """Minimise ``alpha * RMSE + (1 - alpha) * MAE`` of ``w . x + b`` by Adam.
 
-    Each epoch aggregates the gradient over all training rows in one job.
+    The training rows are cached as plain columns; each epoch computes the
+    error once per row and aggregates the gradient over all rows in one job.
     """
+    flat = train.select(*[F.col(x)[i].cast("double").alias(f"x{i}") for i in range(dim)],
+                        F.col(y).cast("double").alias("y")).cache()
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, 0.01, dim)
-    b = float(train.agg(F.avg(y)).collect()[0][0] or 0.0)
+    b = float(flat.agg(F.avg("y")).collect()[0][0] or 0.0)
     m = np.zeros(dim + 1)
     v = np.zeros(dim + 1)
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     history = [(0, w.copy(), b)]
+    xs = [F.col(f"x{i}") for i in range(dim)]
     for epoch in range(1, epochs + 1):
-        e = _dot(x, w, b) - F.col(y)
-        sgn = F.signum(e)
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("sse")]
-        aggs += [F.sum(e * F.col(x)[i]).alias(f"g{i}") for i in range(dim)]
-        aggs += [F.sum(sgn * F.col(x)[i]).alias(f"a{i}") for i in range(dim)]
-        aggs += [F.sum(e).alias("gb"), F.sum(sgn).alias("ab")]
-        r = train.agg(*aggs).collect()[0]
+        pred = sum((xs[i] * F.lit(float(w[i])) for i in range(dim)), F.lit(b))
+        errs = flat.select(*xs, (pred - F.col("y")).alias("e")).withColumn("s", F.signum("e"))
+        aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("sse"),
+                F.sum("e").alias("gb"), F.sum("s").alias("ab")]
+        aggs += [F.sum(F.col("e") * xs[i]).alias(f"g{i}") for i in range(dim)]
+        aggs += [F.sum(F.col("s") * xs[i]).alias(f"a{i}") for i in range(dim)]
+        r = errs.agg(*aggs).collect()[0]
         n = r["n"]
         if not n:
             break
@@ -174,6 +178,7 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
         b = b - float(step[dim])
         if epoch % keep_every == 0 or epoch == epochs:
             history.append((epoch, w.copy(), b))
+    flat.unpersist()
     return LinearFit(w, b, history)
 
 
@@ -193,13 +198,17 @@ def learning_curve(examples: DataFrame, fit: LinearFit, x: str, y: str) -> DataF
     single aggregate grouped by split, so the examples are read once.
     """
     spark = examples.sparkSession
+    dim = len(fit.coefficients)
+    flat = examples.filter(F.col("split").isin("train", "validate")).select(
+        "split", F.col(y).alias("_y"), *[F.col(x)[i].alias(f"_x{i}") for i in range(dim)])
+    errs = flat.select("split", *[
+        (sum((F.col(f"_x{i}") * F.lit(float(w[i])) for i in range(dim)), F.lit(float(b)))
+         - F.col("_y")).alias(f"e{epoch}") for epoch, w, b in fit.history])
     aggs = []
-    for epoch, w, b in fit.history:
-        e = _dot(x, w, b) - F.col(y)
+    for epoch, _, _ in fit.history:
+        e = F.col(f"e{epoch}")
         aggs += [F.avg(F.abs(e)).alias(f"mae{epoch}"), F.sqrt(F.avg(e * e)).alias(f"rmse{epoch}")]
-    rows = {r["split"]: r for r in
-            examples.filter(F.col("split").isin("train", "validate"))
-            .groupBy("split").agg(*aggs).collect()}
+    rows = {r["split"]: r for r in errs.groupBy("split").agg(*aggs).collect()}
     out = []
     for epoch, _, _ in fit.history:
         vals = []

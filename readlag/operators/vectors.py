@@ -71,7 +71,7 @@ def seeded_uniform(seed: int, word: Column, dim: int, low: float = -0.25,
     return F.transform(
         F.sequence(F.lit(0), F.lit(dim - 1)),
         lambda i: (F.lit(low) + F.lit(high - low)
-                   * (F.xxhash64(F.lit(seed), word, i) & F.lit(2 ** 53 - 1)).cast("double")
+                   * F.xxhash64(F.lit(seed), word, i).bitwiseAND(F.lit(2 ** 53 - 1)).cast("double")
                    / F.lit(scale)).cast("float"))
 
 
