@@ -8,9 +8,11 @@ the others in its batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,3 +80,8 @@ def bag_of_ids_model_factory(weights: np.ndarray, bias: float) -> Callable:
             return bias + vals.sum(axis=1) / np.maximum(n, 1)
         return predict
     return make
+
+
+# Ship this module's functions to Python workers by value, so workers need
+# not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
