@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from readlag.operators import interactions as inter
 from readlag.operators import stats
+from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
 from readlag.plans.pipeline import Pipeline
 from readlag.session import fresh_folder
 from readlag.sources import ingest
@@ -148,3 +149,168 @@ def user_bookshelf(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_interactions"))
     return (pairs.join(p.catalog.select("book_id", "title", "language_code"), "book_id")
             .select("user_id", "book_id", "title", "language_code", "n_interactions"))
+
+
+# Reference SQL (DuckDB dialect) over the raw input tables, stating what the
+# shelf-log jobs above return.  The tests run both and compare the rows.
+
+def _event_time_sql(column: str) -> str:
+    """``Www Mmm dd HH:MM:SS -hhmm yyyy`` anywhere in the text, as wall-clock time."""
+    m = (f"regexp_extract({column}, '[\\pL\\pN_]{{3}} [\\pL\\pN_]{{3}} [0-9]{{2}} "
+         f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} -[0-9]{{4}} [0-9]{{4}}', 0)")
+    stamp = (f"try_strptime(substr({m}, 5, 3) || ' ' || substr({m}, 9, 2) || ' ' || "
+             f"substr({m}, 12, 8) || ' ' || substr({m}, 27, 4), '%b %d %H:%M:%S %Y')")
+    return (f"(CASE WHEN {m} <> '' AND CAST(substr({m}, 27, 4) AS INT) BETWEEN 1678 AND 2261 "
+            f"THEN {stamp} END)")
+
+
+EVENT_TIMES_SQL = f"""
+SELECT review_id, {_event_time_sql('date_added')} AS date_added,
+       {_event_time_sql('read_at')} AS read_at, {_event_time_sql('started_at')} AS started_at,
+       {_event_time_sql('date_updated')} AS date_updated
+FROM raw_interactions
+"""
+
+STRICT_INTERACTIONS_SQL = f"""
+SELECT review_id, user_id, book_id, date_added, read_at, started_at FROM (
+  SELECT review_id, user_id,
+         CASE WHEN regexp_full_match(book_id, '[0-9]+') THEN try_cast(book_id AS BIGINT) END
+           AS book_id,
+         {_event_time_sql('date_added')} AS date_added, {_event_time_sql('read_at')} AS read_at,
+         {_event_time_sql('started_at')} AS started_at
+  FROM raw_interactions
+  WHERE coalesce(user_id, '') <> '' AND coalesce(book_id, '') <> ''
+    AND coalesce(date_added, '') <> '' AND coalesce(read_at, '') <> ''
+    AND coalesce(started_at, '') <> '') t
+WHERE book_id IS NOT NULL AND date_added IS NOT NULL AND read_at IS NOT NULL
+  AND started_at IS NOT NULL
+"""
+
+INTERACTION_DURATIONS_SQL = f"""
+SELECT review_id, user_id, book_id,
+       CAST(epoch(started_at) - epoch(date_added) AS BIGINT) AS time_to_start_seconds,
+       CAST(epoch(read_at) - epoch(started_at) AS BIGINT) AS time_to_read_seconds
+FROM ({STRICT_INTERACTIONS_SQL}) s
+"""
+
+POSITIVE_DELAY_ROWS_SQL = f"""
+SELECT review_id, user_id, book_id, time_to_start_seconds
+FROM ({INTERACTION_DURATIONS_SQL}) d WHERE time_to_start_seconds > 0
+"""
+
+CATALOG_INTERACTIONS_SQL = f"""
+SELECT * FROM ({STRICT_INTERACTIONS_SQL}) s
+WHERE date_added IS NOT NULL AND started_at IS NOT NULL
+  AND book_id IN (SELECT book_id FROM ({CLEAN_CATALOG_SQL}) c)
+"""
+
+NEAR_DAY_BOUNDARY_SQL = f"""
+SELECT * FROM (
+  SELECT review_id, user_id, book_id, date_added, started_at,
+         CAST(epoch(started_at) - epoch(date_added) AS BIGINT) AS time_to_start_seconds
+  FROM ({CATALOG_INTERACTIONS_SQL}) r) d
+WHERE time_to_start_seconds > 86400 AND time_to_start_seconds < 90000
+"""
+
+USER_SPLITS_SQL = f"""
+SELECT *, CASE WHEN b < 8 THEN 'train' WHEN b = 8 THEN 'validate' ELSE 'test' END AS split
+FROM (SELECT *, CAST(('0x' || substr(md5('42:' || user_id), 1, 8)) AS UBIGINT) % 10 AS b
+      FROM ({CATALOG_INTERACTIONS_SQL}) r) t
+"""
+
+SPLIT_INTERACTIONS_SQL = f"""
+SELECT review_id, user_id, book_id, date_added, read_at, started_at, split
+FROM ({USER_SPLITS_SQL}) s
+"""
+
+INTERACTION_SUMMARY_SQL = f"""
+SELECT 'ingested' AS stage, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+       count(DISTINCT book_id) AS n_books,
+       CASE WHEN count(DISTINCT user_id) > 0
+            THEN count(*) / count(DISTINCT user_id) END AS rows_per_user
+FROM ({STRICT_INTERACTIONS_SQL}) s
+UNION ALL
+SELECT 'restricted', count(*), count(DISTINCT user_id), count(DISTINCT book_id),
+       CASE WHEN count(DISTINCT user_id) > 0 THEN count(*) / count(DISTINCT user_id) END
+FROM ({CATALOG_INTERACTIONS_SQL}) r
+"""
+
+USER_ACTIVITY_COUNTS_SQL = f"""
+SELECT user_id, count(*) AS n_rows, count({_event_time_sql('date_added')}) AS n_date_added,
+       count({_event_time_sql('started_at')}) AS n_started_at,
+       count({_event_time_sql('read_at')}) AS n_read_at
+FROM raw_interactions GROUP BY user_id
+"""
+
+USER_MEAN_DURATIONS_SQL = f"""
+SELECT user_id, count(*) AS n_rows, avg(time_to_start_seconds) AS mean_time_to_start_seconds,
+       avg(time_to_read_seconds) AS mean_time_to_read_seconds
+FROM ({INTERACTION_DURATIONS_SQL}) d GROUP BY user_id
+"""
+
+SPLIT_MEAN_DELAY_SQL = f"""
+SELECT split, count(*) AS n_users, avg(user_mean) AS mean_user_delay_seconds FROM (
+  SELECT split, user_id, avg(epoch(started_at) - epoch(date_added)) AS user_mean
+  FROM ({USER_SPLITS_SQL}) s GROUP BY split, user_id) u
+GROUP BY split
+"""
+
+INTERACTION_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY date_added, review_id, user_id, book_id, read_at,
+                                        started_at) AS INT) AS row_number,
+       review_id, user_id, book_id, date_added, read_at, started_at
+FROM ({STRICT_INTERACTIONS_SQL}) s
+ORDER BY row_number LIMIT 20
+"""
+
+LABEL_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(epoch(started_at) - epoch(date_added) AS DOUBLE) AS time_to_start_seconds
+  FROM ({USER_SPLITS_SQL}) s) t
+WHERE time_to_start_seconds > 0
+"""
+
+USER_MEAN_DELAY_SQL = f"""
+SELECT review_id, user_id, book_id, split, time_to_start_seconds,
+       avg(time_to_start_seconds) OVER w AS user_avg_time_to_start,
+       CASE WHEN count(*) OVER w > 1
+            THEN (sum(time_to_start_seconds) OVER w - time_to_start_seconds)
+                 / (count(*) OVER w - 1) END AS user_avg_excluding_self
+FROM ({LABEL_ROWS_SQL}) l
+WINDOW w AS (PARTITION BY user_id, split)
+"""
+
+USER_HISTORIES_SQL = f"""
+SELECT split, user_id, list_sort(list(book_id)) AS book_ids, count(*) AS n_books,
+       count(DISTINCT book_id) AS n_distinct_books
+FROM ({LABEL_ROWS_SQL}) l GROUP BY split, user_id
+"""
+
+LATEST_VERSIONS_SQL = f"""
+SELECT review_id, user_id, book_id, date_added, read_at, started_at, date_updated FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY review_id
+      ORDER BY {_event_time_sql('date_updated')} DESC NULLS LAST, date_added DESC NULLS LAST,
+               read_at DESC NULLS LAST, started_at DESC NULLS LAST, user_id DESC,
+               book_id DESC, date_updated DESC) AS rank
+  FROM (SELECT DISTINCT * FROM raw_interactions) d) r
+WHERE rank = 1
+"""
+
+YEAR_BAND_DAYS_SQL = f"""
+SELECT (epoch(started_at) - epoch(date_added)) / 86400.0 AS days
+FROM ({CATALOG_INTERACTIONS_SQL}) r
+WHERE epoch(started_at) - epoch(date_added) BETWEEN 86400 AND 31536000
+"""
+
+DELAY_SUMMARY_SQL = f"""
+SELECT count(*) AS n, avg(days) AS mean_days, stddev_pop(days) AS stddev_days,
+       median(days) AS median_days
+FROM ({YEAR_BAND_DAYS_SQL}) d
+"""
+
+USER_BOOKSHELF_SQL = f"""
+SELECT r.user_id, r.book_id, c.title, c.language_code, count(*) AS n_interactions
+FROM ({CATALOG_INTERACTIONS_SQL}) r JOIN ({CLEAN_CATALOG_SQL}) c ON r.book_id = c.book_id
+GROUP BY r.user_id, r.book_id, c.title, c.language_code
+"""
