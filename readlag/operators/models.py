@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readlag.operators.ordering import with_global_index
+from readlag.session import cut_lineage
 
 DAY = 86400.0
 HELD_OUT = ("validate", "test")
@@ -136,16 +138,45 @@ def _dot(x: str, w: np.ndarray, b: float) -> F.Column:
     return sum((F.col(x)[i] * F.lit(float(w[i])) for i in range(len(w))), F.lit(float(b)))
 
 
+def _partial_gradient(w: np.ndarray, b: float):
+    """Per-partition sums for one epoch: rows, squared error, and the gradient
+    parts of RMSE (sum of e * x) and MAE (sum of sign(e) * x), intercept last."""
+    dim = len(w)
+
+    def run(batches):
+        n, sse = 0, 0.0
+        g = np.zeros(dim + 1)
+        a = np.zeros(dim + 1)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy(dtype=float)
+            e = x @ w + b - y
+            s = np.sign(e)
+            n += len(y)
+            sse += float(e @ e)
+            g[:dim] += x.T @ e
+            g[dim] += e.sum()
+            a[:dim] += x.T @ s
+            a[dim] += s.sum()
+        yield pd.DataFrame({"n": [n], "sse": [sse], "g": [g.tolist()], "a": [a.tolist()]})
+
+    return run
+
+
 def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int = 100,
                        alpha: float = 0.5, lr: float = 1.0, seed: int = 0,
                        keep_every: int = 10) -> LinearFit:
     """Minimise ``alpha * RMSE + (1 - alpha) * MAE`` of ``w . x + b`` by Adam.
 
-    The training rows are cached as plain columns; each epoch computes the
-    error once per row and aggregates the gradient over all rows in one job.
+    The training rows are checkpointed once; each epoch is one distributed job in
+    which every partition returns its partial sums (one small row per
+    partition, a fixed size whatever the data volume), which the driver adds
+    up before taking the Adam step.
     """
-    flat = train.select(*[F.col(x)[i].cast("double").alias(f"x{i}") for i in range(dim)],
-                        F.col(y).cast("double").alias("y")).cache()
+    flat = cut_lineage(train.select(F.col(x).cast("array<double>").alias("x"),
+                                    F.col(y).cast("double").alias("y")))
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, 0.01, dim)
     b = float(flat.agg(F.avg("y")).collect()[0][0] or 0.0)
@@ -153,22 +184,17 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
     v = np.zeros(dim + 1)
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     history = [(0, w.copy(), b)]
-    xs = [F.col(f"x{i}") for i in range(dim)]
+    schema = "n long, sse double, g array<double>, a array<double>"
     for epoch in range(1, epochs + 1):
-        pred = sum((xs[i] * F.lit(float(w[i])) for i in range(dim)), F.lit(b))
-        errs = flat.select(*xs, (pred - F.col("y")).alias("e")).withColumn("s", F.signum("e"))
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("sse"),
-                F.sum("e").alias("gb"), F.sum("s").alias("ab")]
-        aggs += [F.sum(F.col("e") * xs[i]).alias(f"g{i}") for i in range(dim)]
-        aggs += [F.sum(F.col("s") * xs[i]).alias(f"a{i}") for i in range(dim)]
-        r = errs.agg(*aggs).collect()[0]
-        n = r["n"]
+        parts = flat.mapInPandas(_partial_gradient(w, b), schema).collect()
+        n = sum(r["n"] for r in parts)
         if not n:
             break
-        rmse = math.sqrt(r["sse"] / n) or 1e-12
-        g = np.array([r[f"g{i}"] for i in range(dim)] + [r["gb"]]) / (n * rmse)
-        a = np.array([r[f"a{i}"] for i in range(dim)] + [r["ab"]]) / n
-        grad = alpha * g + (1 - alpha) * a
+        sse = sum(r["sse"] for r in parts)
+        gsum = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
+        asum = np.sum([np.asarray(r["a"]) for r in parts], axis=0)
+        rmse = math.sqrt(sse / n) or 1e-12
+        grad = alpha * gsum / (n * rmse) + (1 - alpha) * asum / n
         m = beta1 * m + (1 - beta1) * grad
         v = beta2 * v + (1 - beta2) * grad * grad
         mh = m / (1 - beta1 ** epoch)
@@ -178,7 +204,6 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
         b = b - float(step[dim])
         if epoch % keep_every == 0 or epoch == epochs:
             history.append((epoch, w.copy(), b))
-    flat.unpersist()
     return LinearFit(w, b, history)
 
 

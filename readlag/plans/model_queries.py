@@ -10,7 +10,7 @@ from readlag.operators import inference
 from readlag.operators import models as mdl
 from readlag.operators import vectors as vec
 from readlag.plans.pipeline import Pipeline
-from readlag.session import fresh_folder
+from readlag.session import cut_lineage, fresh_folder
 
 LABEL = "time_to_start_seconds"
 FOREST_FEATURES = ["language_code", "num_pages", "tfidf_similarity", "user_avg_time_to_start"]
@@ -91,7 +91,7 @@ def feature_ablation_report(spark: SparkSession, base_dir: str,
 
 
 def _fit_text_model(p: Pipeline, epochs: int, seed: int):
-    examples = p.text_examples.cache()
+    examples = cut_lineage(p.text_examples)
     train = examples.filter(F.col("split") == "train")
     fit = mdl.fit_blended_linear(train, "vector", "delay_days", vec.VECTOR_DIM,
                                  epochs=epochs, seed=seed)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job on this library wants: adaptive execution re-plans joins
 # from runtime sizes, splits skewed shuffle partitions and coalesces small
@@ -88,3 +88,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Iterative jobs (one Spark job per epoch) re-plan their input on every
+    action; starting from a checkpoint keeps each plan a single scan, and
+    the written copy survives the loss of an executor, unlike a cache.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
