@@ -11,7 +11,11 @@ from readlag.operators import interactions as inter
 from readlag.operators import similarity as sim
 from readlag.operators import text, tfidf
 from readlag.operators import vectors as vec
+from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
+from readlag.plans.interaction_queries import LABEL_ROWS_SQL
 from readlag.plans.pipeline import Pipeline
+from readlag.plans.text_queries import (ENCODED_SEQUENCES_SQL, NORMALIZED_DESCRIPTIONS_SQL,
+                                        TFIDF_VECTORS_SQL, WHITESPACE_TOKENS_SQL)
 from readlag.session import fresh_folder
 from readlag.sources import ingest
 from readlag.sources.stages import materialize_stage
@@ -129,3 +133,119 @@ def raw_to_model_splits(spark: SparkSession, base_dir: str, out_dir: str | None
     text_table = spark.read.parquet(f"{out_dir}/normalized_catalog").select("book_id", "modified_description")
     return (splits.join(text_table, "book_id", "left")
             .select(*inter.INTERACTION_COLUMNS, "split", "modified_description"))
+
+
+# Reference SQL (DuckDB dialect) over the raw input tables, stating what the
+# feature jobs above return.  Similarities are computed here by brute force,
+# one cosine per pair of books in a reader's history, as an independent check
+# of the summed-vector method the jobs use.
+
+WORD_VECTORS_SQL = r"""
+WITH lines AS (SELECT line, string_split(line, ' ') AS parts,
+                      row_number() OVER () AS stored_order FROM word_vectors),
+valid AS (
+  SELECT parts[1] AS word, parts[2:51] AS numbers, stored_order FROM lines
+  WHERE len(parts) = 51 AND parts[1] <> ''
+    AND list_bool_and(list_transform(parts[2:51], lambda x:
+          regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+          AND isfinite(CAST(x AS DOUBLE)))))
+SELECT word, CAST(arg_max(numbers, stored_order) AS FLOAT[]) AS vector FROM valid GROUP BY word
+"""
+
+POOLED_VECTORS_SQL = f"""
+WITH tokens AS (SELECT book_id, unnest(tokens) AS word FROM ({WHITESPACE_TOKENS_SQL}) w),
+matched AS (SELECT t.book_id, v.vector FROM tokens t JOIN ({WORD_VECTORS_SQL}) v
+            ON v.word = t.word),
+dims AS (SELECT book_id, unnest(generate_series(1, 50)) AS i,
+                unnest(CAST(vector AS DOUBLE[])) AS x FROM matched),
+sums AS (SELECT book_id, count(*) / 50 AS n, list(s ORDER BY i) AS vector FROM (
+           SELECT book_id, i, avg(x) AS s FROM dims GROUP BY book_id, i) d
+         GROUP BY book_id),
+counts AS (SELECT book_id, count(*) AS n FROM matched GROUP BY book_id)
+SELECT w.book_id, CAST(coalesce(counts.n, 0) AS INT) AS n_matched, sums.vector
+FROM ({WHITESPACE_TOKENS_SQL}) w LEFT JOIN counts ON counts.book_id = w.book_id
+LEFT JOIN sums ON sums.book_id = w.book_id
+"""
+
+_HISTORY_SQL = f"""
+SELECT DISTINCT split, user_id, book_id FROM ({LABEL_ROWS_SQL}) l
+"""
+
+_TFIDF_PAIR_COSINES_SQL = f"""
+SELECT a.book_id AS b, c.book_id AS h, sum(a.weight * c.weight) AS cosine
+FROM ({TFIDF_VECTORS_SQL}) a JOIN ({TFIDF_VECTORS_SQL}) c ON a.term = c.term
+GROUP BY a.book_id, c.book_id
+"""
+
+_DENSE_PAIR_COSINES_SQL = f"""
+WITH v AS (SELECT book_id, vector, sqrt(list_dot_product(vector, vector)) AS norm
+           FROM ({POOLED_VECTORS_SQL}) p WHERE vector IS NOT NULL)
+SELECT a.book_id AS b, c.book_id AS h,
+       CASE WHEN a.norm > 0 AND c.norm > 0
+            THEN list_dot_product(a.vector, c.vector) / (a.norm * c.norm) ELSE 0 END AS cosine
+FROM v a, v c
+"""
+
+
+def _history_similarity_sql(pair_cosines: str, name: str) -> str:
+    return f"""
+WITH pairs AS ({pair_cosines}),
+h AS ({_HISTORY_SQL}),
+scored AS (
+  SELECT x.split, x.user_id, x.book_id,
+         sum(coalesce(p.cosine, 0)) / count(*) AS {name},
+         CASE WHEN count(*) > 1
+              THEN sum(coalesce(p.cosine, 0)) FILTER (WHERE y.book_id <> x.book_id)
+                   / (count(*) - 1)
+              ELSE 0 END AS sim_excluding_self
+  FROM h x JOIN h y ON y.split = x.split AND y.user_id = x.user_id
+  LEFT JOIN pairs p ON p.b = x.book_id AND p.h = y.book_id
+  GROUP BY x.split, x.user_id, x.book_id)
+SELECT l.review_id, l.user_id, l.book_id, l.split, s.{name}, s.sim_excluding_self
+FROM ({LABEL_ROWS_SQL}) l JOIN scored s
+  ON s.split = l.split AND s.user_id = l.user_id AND s.book_id = l.book_id
+"""
+
+
+TFIDF_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_TFIDF_PAIR_COSINES_SQL, "tfidf_similarity")
+DENSE_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_DENSE_PAIR_COSINES_SQL, "dense_similarity")
+
+
+def _feature_table_sql(history_similarity: str, name: str) -> str:
+    return f"""
+WITH labels AS ({LABEL_ROWS_SQL}),
+cat AS ({CLEAN_CATALOG_SQL}),
+rows AS (
+  SELECT l.review_id, l.user_id, l.book_id, l.split, l.time_to_start_seconds,
+         CASE c.language_code WHEN 'eng' THEN 0.0 WHEN 'en-US' THEN 1.0
+                              WHEN 'en-GB' THEN 2.0 END AS language_code,
+         CAST(c.num_pages AS DOUBLE) AS num_pages,
+         avg(l.time_to_start_seconds) OVER (PARTITION BY l.user_id, l.split)
+           AS user_avg_time_to_start
+  FROM labels l JOIN cat c ON c.book_id = l.book_id),
+sims AS (SELECT DISTINCT split, user_id, book_id, {name} FROM ({history_similarity}) s)
+SELECT r.review_id, r.user_id, r.book_id, r.split, r.time_to_start_seconds, r.language_code,
+       r.num_pages, s.{name}, r.user_avg_time_to_start
+FROM rows r JOIN sims s ON s.split = r.split AND s.user_id = r.user_id AND s.book_id = r.book_id
+WHERE r.language_code IS NOT NULL AND r.num_pages IS NOT NULL AND s.{name} IS NOT NULL
+"""
+
+
+TFIDF_FEATURE_TABLE_SQL = _feature_table_sql(TFIDF_HISTORY_SIMILARITY_SQL, "tfidf_similarity")
+DENSE_FEATURE_TABLE_SQL = _feature_table_sql(DENSE_HISTORY_SIMILARITY_SQL, "dense_similarity")
+
+SEQUENCE_TRAINING_TABLE_SQL = f"""
+WITH rows AS (
+  SELECT l.review_id, l.user_id, l.book_id, l.split, l.time_to_start_seconds,
+         CASE c.language_code WHEN 'eng' THEN 0.0 WHEN 'en-US' THEN 1.0
+                              WHEN 'en-GB' THEN 2.0 END AS language_code,
+         CAST(c.num_pages AS DOUBLE) AS num_pages, n.modified_description
+  FROM ({LABEL_ROWS_SQL}) l JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = l.book_id
+  JOIN ({NORMALIZED_DESCRIPTIONS_SQL}) n ON n.book_id = l.book_id
+  WHERE n.modified_description IS NOT NULL)
+SELECT r.review_id, r.user_id, r.book_id, r.split, r.time_to_start_seconds, r.language_code,
+       r.num_pages, r.modified_description, e.encoded, e.encoded_length,
+       avg(r.time_to_start_seconds) OVER (PARTITION BY r.user_id, r.split)
+         AS user_avg_time_to_start
+FROM rows r JOIN ({ENCODED_SEQUENCES_SQL}) e ON e.book_id = r.book_id
+"""

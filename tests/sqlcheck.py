@@ -25,7 +25,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -33,33 +33,37 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if digits is not None:
+            return round(v, digits) + 0.0
         if v == 0:
             return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "toArray"):
-        return tuple(_norm(float(x)) for x in v.toArray())
+        return tuple(_norm(float(x), digits) for x in v.toArray())
     return v
 
 
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+def rows_of_spark(df, digits=None) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in df.collect())
 
 
-def rows_of_duck(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
+def rows_of_duck(con, sql: str, digits=None) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same_rows(df, con, sql: str, show: int = 5) -> None:
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
+def assert_same_rows(df, con, sql: str, show: int = 5, digits: int | None = None) -> None:
+    """Equal multisets; ``digits`` rounds floats to that many decimals instead of
+    nine significant digits (for values that come from sums of many terms)."""
+    got = rows_of_spark(df, digits)
+    want = rows_of_duck(con, sql, digits)
     if got == want:
         return
     extra = list((got - want).items())[:show]
