@@ -49,8 +49,12 @@ def dense_feature_table(splits: DataFrame, catalog: DataFrame, vectors: DataFram
 
 
 def sequence_table(splits: DataFrame, catalog: DataFrame, normalized: DataFrame,
-                   sequences: DataFrame) -> DataFrame:
-    """Label rows of books with normalised text, with ids, length and user mean."""
+                   sequences: DataFrame, keep_dates: bool = False) -> DataFrame:
+    """Label rows of books with normalised text, with ids, length and user mean.
+
+    ``keep_dates`` also keeps the row's shelving, finishing and start times
+    (used to order rows into batches).
+    """
     text = normalized.filter(F.col("modified_description").isNotNull()).select(
         "book_id", "modified_description")
     rows = (labelled_catalog_rows(splits, catalog).join(text, "book_id")
@@ -60,4 +64,5 @@ def sequence_table(splits: DataFrame, catalog: DataFrame, normalized: DataFrame,
                        encode_language("_lang").alias("language_code"),
                        F.col("_pages").cast("double").alias("num_pages"),
                        "modified_description", "encoded", "encoded_length",
-                       F.col("user_avg_time_to_start").cast("double"))
+                       F.col("user_avg_time_to_start").cast("double"),
+                       *(["date_added", "read_at", "started_at"] if keep_dates else []))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from readlag.operators import inference
 from readlag.operators import models as mdl
 from readlag.operators import vectors as vec
+from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
+from readlag.plans.feature_queries import TFIDF_FEATURE_TABLE_SQL
+from readlag.plans.interaction_queries import LABEL_ROWS_SQL
+from readlag.plans.text_queries import NORMALIZED_DESCRIPTIONS_SQL
 from readlag.plans.pipeline import Pipeline
 from readlag.session import cut_lineage, fresh_folder
 
@@ -33,11 +37,9 @@ BATCH_EXTRA_ORDER = ["_date_added", "_read_at", "_started_at", LABEL]
 
 def _batch_input(p: Pipeline, split: str) -> DataFrame:
     """Sequence-table rows of one split with the source row's dates as sortable text."""
-    dates = p.splits.select("review_id", "user_id", "book_id",
-                            *[F.col(c).cast("string").alias(f"_{c}") for c in
-                              ("date_added", "read_at", "started_at")])
-    rows = p.sequence_rows.filter(F.col("split") == split)
-    return rows.join(dates, ["review_id", "user_id", "book_id"])
+    rows = p.sequence_rows_with_dates.filter(F.col("split") == split)
+    return rows.select(*rows.columns, *[F.col(c).cast("string").alias(f"_{c}")
+                                        for c in ("date_added", "read_at", "started_at")])
 
 
 def training_batches(spark: SparkSession, base_dir: str, split: str = "test", size: int = 7000,
@@ -166,3 +168,38 @@ def model_comparison_table(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or fresh_folder(spark, "model_comparison")
     table.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+# Reference SQL (DuckDB dialect) over the raw input tables, stating what the
+# constant-guess and batching jobs above return.
+
+MEAN_BASELINE_ERRORS_SQL = f"""
+WITH f AS ({TFIDF_FEATURE_TABLE_SQL}),
+m AS (SELECT avg(time_to_start_seconds) AS mean FROM f WHERE split = 'train'),
+splits AS (SELECT * FROM (VALUES ('validate'), ('test')) t(split))
+SELECT splits.split, count(f.split) AS n, any_value(m.mean) AS train_mean_seconds,
+       avg(abs(m.mean - f.time_to_start_seconds)) / 86400 AS mae_days,
+       sqrt(avg((m.mean - f.time_to_start_seconds) ^ 2)) / 86400 AS rmse_days
+FROM splits CROSS JOIN m LEFT JOIN f ON f.split = splits.split
+GROUP BY splits.split
+"""
+
+BLENDED_ERROR_SQL = f"""
+SELECT split, 0.5 * rmse_days + 0.5 * mae_days AS blended_days
+FROM ({MEAN_BASELINE_ERRORS_SQL}) b
+"""
+
+ORDERED_TEST_BATCHES_SQL = f"""
+WITH rows AS (
+  SELECT l.review_id, l.user_id, l.book_id, l.date_added, l.read_at, l.started_at,
+         l.time_to_start_seconds
+  FROM ({LABEL_ROWS_SQL}) l
+  JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = l.book_id
+  JOIN ({NORMALIZED_DESCRIPTIONS_SQL}) n ON n.book_id = l.book_id
+  WHERE n.modified_description IS NOT NULL AND l.split = 'test')
+SELECT review_id, user_id, book_id, CAST(floor(position / 7000) AS BIGINT) AS batch_id,
+       position
+FROM (SELECT *, row_number() OVER (ORDER BY user_id, review_id, book_id, date_added, read_at,
+                                            started_at, time_to_start_seconds) - 1 AS position
+      FROM rows) o
+"""

@@ -142,6 +142,11 @@ class Pipeline:
     def sequence_rows(self) -> DataFrame:
         return feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences)
 
+    @cached_property
+    def sequence_rows_with_dates(self) -> DataFrame:
+        return feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences,
+                                   keep_dates=True)
+
     @cached_property
     def text_examples(self) -> DataFrame:
         """Sequence rows with their pooled vector; target in days."""

@@ -118,8 +118,8 @@ def whitespace_token_lists(df: DataFrame, column: str) -> DataFrame:
 # text jobs above return.  The tests run both and compare the rows.
 
 # Word characters and white space, as in ``readlag.functions.text``.
-_WORD_SQL = r"\pL\pN_"
-_SPACE_SQL = r"\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\pZ "
+WORD_CHARS_SQL = r"\pL\pN_"
+SPACE_CHARS_SQL = r"\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\pZ "
 
 LEMMA_TABLE_SQL = """
 SELECT form, arg_min(lemma, CASE pos WHEN 'n' THEN 1 WHEN 'v' THEN 2 WHEN 'a' THEN 3
@@ -128,7 +128,7 @@ FROM lexicon WHERE pos IN ('n', 'v', 'a', 'r') GROUP BY form
 """
 
 WORD_TOKENS_SQL = f"""
-SELECT book_id, regexp_extract_all(description, '[{_WORD_SQL}]+|[^{_WORD_SQL}{_SPACE_SQL}]+')
+SELECT book_id, regexp_extract_all(description, '[{WORD_CHARS_SQL}]+|[^{WORD_CHARS_SQL}{SPACE_CHARS_SQL}]+')
          AS tokens
 FROM ({CLEAN_CATALOG_SQL}) c
 """
@@ -169,7 +169,7 @@ LEFT JOIN ({_CONTENT_LISTS_SQL}) g ON g.book_id = c.book_id
 """
 
 WHITESPACE_TOKENS_SQL = f"""
-SELECT book_id, regexp_extract_all(modified_description, '[^{_SPACE_SQL}]+') AS tokens
+SELECT book_id, regexp_extract_all(modified_description, '[^{SPACE_CHARS_SQL}]+') AS tokens
 FROM ({NORMALIZED_DESCRIPTIONS_SQL}) n WHERE modified_description IS NOT NULL
 """
 
@@ -229,7 +229,7 @@ FROM ({WHITESPACE_TOKENS_SQL}) w LEFT JOIN ids ON ids.book_id = w.book_id
 
 _TERM_ROWS_SQL = f"""
 SELECT book_id, term FROM (
-  SELECT book_id, unnest(regexp_extract_all(lower(description), '[{_WORD_SQL}]{{2,}}')) AS term
+  SELECT book_id, unnest(regexp_extract_all(lower(description), '[{WORD_CHARS_SQL}]{{2,}}')) AS term
   FROM ({CLEAN_CATALOG_SQL}) c) t
 WHERE term NOT IN (SELECT word FROM stop_words)
 """
