@@ -12,7 +12,7 @@ from readlag.operators import similarity as sim
 from readlag.operators import text, tfidf
 from readlag.operators import vectors as vec
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
-from readlag.plans.interaction_queries import LABEL_ROWS_SQL
+from readlag.plans.interaction_queries import LABEL_ROWS_SQL, SPLIT_INTERACTIONS_SQL
 from readlag.plans.pipeline import Pipeline
 from readlag.plans.text_queries import (ENCODED_SEQUENCES_SQL, NORMALIZED_DESCRIPTIONS_SQL,
                                         TFIDF_VECTORS_SQL, WHITESPACE_TOKENS_SQL)
@@ -249,3 +249,9 @@ SELECT r.review_id, r.user_id, r.book_id, r.split, r.time_to_start_seconds, r.la
          AS user_avg_time_to_start
 FROM rows r JOIN ({ENCODED_SEQUENCES_SQL}) e ON e.book_id = r.book_id
 """
+
+RAW_TO_MODEL_SPLITS_SQL = f"""
+SELECT s.review_id, s.user_id, s.book_id, s.date_added, s.read_at, s.started_at, s.split,
+       n.modified_description
+FROM ({SPLIT_INTERACTIONS_SQL}) s JOIN ({NORMALIZED_DESCRIPTIONS_SQL}) n ON n.book_id = s.book_id
+"""

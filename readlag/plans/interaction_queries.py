@@ -314,3 +314,50 @@ SELECT r.user_id, r.book_id, c.title, c.language_code, count(*) AS n_interaction
 FROM ({CATALOG_INTERACTIONS_SQL}) r JOIN ({CLEAN_CATALOG_SQL}) c ON r.book_id = c.book_id
 GROUP BY r.user_id, r.book_id, c.title, c.language_code
 """
+
+DELAY_HISTOGRAM_SQL = f"""
+WITH d AS ({YEAR_BAND_DAYS_SQL}),
+r AS (SELECT min(days) AS lo, max(days) AS hi, (max(days) - min(days)) / 30 AS width FROM d),
+bins AS (SELECT CAST(b AS INT) AS bin FROM range(1, 31) t(b), r
+         WHERE r.lo IS NOT NULL AND (r.hi > r.lo OR b = 1)),
+counted AS (SELECT CASE WHEN r.hi = r.lo THEN 1
+                        ELSE least(CAST(floor((d.days - r.lo) / r.width) AS INT) + 1, 30) END
+                     AS bin, count(*) AS n
+            FROM d, r GROUP BY 1)
+SELECT bins.bin,
+       CASE WHEN r.hi = r.lo THEN r.lo ELSE r.lo + (bins.bin - 1) * r.width END AS lo,
+       CASE WHEN r.hi = r.lo OR bins.bin = 30 THEN r.hi ELSE r.lo + bins.bin * r.width END AS hi,
+       coalesce(counted.n, 0) AS n
+FROM bins CROSS JOIN r LEFT JOIN counted ON counted.bin = bins.bin
+"""
+
+DELAY_BOX_SUMMARY_SQL = f"""
+WITH d AS ({YEAR_BAND_DAYS_SQL}),
+q AS (SELECT quantile_cont(days, 0.25) AS q1, quantile_cont(days, 0.5) AS median,
+             quantile_cont(days, 0.75) AS q3 FROM d),
+w AS (SELECT q.*, (SELECT min(days) FROM d WHERE days >= q.q1 - 1.5 * (q.q3 - q.q1))
+                    AS lower_whisker,
+             (SELECT max(days) FROM d WHERE days <= q.q3 + 1.5 * (q.q3 - q.q1))
+               AS upper_whisker FROM q)
+SELECT q1, median, q3, lower_whisker, upper_whisker,
+       (SELECT count(*) FROM d WHERE days < w.lower_whisker OR days > w.upper_whisker)
+         AS n_outliers
+FROM w
+"""
+
+DELAY_DENSITY_CURVE_SQL = f"""
+WITH d AS ({YEAR_BAND_DAYS_SQL}),
+s AS (SELECT count(*) AS n, min(days) AS lo, max(days) AS hi,
+             stddev_samp(days) * pow(count(*), -0.2) AS h FROM d),
+grid AS (SELECT CAST(p AS INT) AS point,
+                (s.lo - 3 * s.h) + (p - 1) * ((s.hi + 3 * s.h) - (s.lo - 3 * s.h)) / 199 AS x
+         FROM range(1, 201) t(p), s WHERE s.n >= 2 AND s.h > 0)
+SELECT grid.point, grid.x,
+       avg(exp(-0.5 * ((grid.x - d.days) / s.h) ^ 2) / sqrt(2 * pi())) / s.h AS density
+FROM grid, d, s GROUP BY grid.point, grid.x, s.h
+"""
+
+STREAMING_USER_DELAY_STATS_SQL = f"""
+SELECT user_id, count(*) AS n, avg(time_to_start_seconds) AS mean_time_to_start_seconds
+FROM ({INTERACTION_DURATIONS_SQL}) d GROUP BY user_id
+"""
