@@ -44,7 +44,15 @@ def parse_event_time(col: Column | str, offsets: str = "negative") -> Column:
     and shifts the wall-clock time to UTC by the offset.
     """
     c = F.col(col) if isinstance(col, str) else col
-    m = F.regexp_extract(c, event_time_pattern(offsets), 0)
+    # The match is bound once as a lambda variable, so the regular expression
+    # runs once per value even where Catalyst copies the expression into a
+    # pushed-down filter (filters get no common-subexpression elimination).
+    match = F.array(F.regexp_extract(c, event_time_pattern(offsets), 0))
+    return F.element_at(F.transform(match, lambda m: _stamp_of_match(m, offsets)), 1)
+
+
+def _stamp_of_match(m: Column, offsets: str) -> Column:
+    """The time stamp spelled by a fixed-width match; null when impossible."""
     month = F.array_position(F.array(*[F.lit(x) for x in MONTH_ABBREVIATIONS]),
                              F.lower(F.substring(m, 5, 3)))
     day = F.substring(m, 9, 2).try_cast("int")
