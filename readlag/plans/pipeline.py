@@ -1,8 +1,12 @@
 """The derived tables of one data folder, built lazily and shared by the jobs.
 
-Each property is a lazy DataFrame (or a small fitted table) built from the
-input tables with the library's operators; nothing is computed until a job
-runs an action on it.
+Each property is a DataFrame built from the input tables with the library's
+operators.  The stages that many jobs read (the cleaned catalog, the split
+interactions, the normalised catalog and the TF-IDF vectors) are written
+once as Parquet under the session's shared checkpoint folder on first use, so a job that
+reads them several times scans and parses the raw dumps once, and its plan
+starts from that copy instead of the whole lineage.  Everything else stays
+lazy until a job runs an action.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from readlag.operators import sequences as seq
 from readlag.operators import text
 from readlag.operators import tfidf
 from readlag.operators import vectors as vec
+from readlag.session import written_copy
 from readlag.sources import ingest
 from readlag.sources.tables import Tables
 
@@ -67,7 +72,7 @@ class Pipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.clean_catalog(self.books_lenient)
+        return written_copy(cat.clean_catalog(self.books_lenient), "catalog")
 
     @cached_property
     def restricted(self) -> DataFrame:
@@ -75,7 +80,7 @@ class Pipeline:
 
     @cached_property
     def splits(self) -> DataFrame:
-        return inter.split_by_user(self.restricted)
+        return written_copy(inter.split_by_user(self.restricted), "splits")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -84,7 +89,8 @@ class Pipeline:
     # text
     @cached_property
     def normalized(self) -> DataFrame:
-        return text.normalize_descriptions(self.catalog, self.lexicon, self.stop_words)
+        return written_copy(text.normalize_descriptions(self.catalog, self.lexicon, self.stop_words),
+                            "normalized")
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -105,7 +111,8 @@ class Pipeline:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return tfidf.tfidf_vectors(self.documents, self.terms, self.stop_words)
+        return written_copy(tfidf.tfidf_vectors(self.documents, self.terms, self.stop_words),
+                            "tfidf_vectors")
 
     @cached_property
     def terms_all_words(self) -> DataFrame:
@@ -114,7 +121,8 @@ class Pipeline:
 
     @cached_property
     def vectors_all_words(self) -> DataFrame:
-        return tfidf.tfidf_vectors(self.documents, self.terms_all_words, None)
+        return written_copy(tfidf.tfidf_vectors(self.documents, self.terms_all_words, None),
+                            "tfidf_vectors_all_words")
 
     # word vectors
     @cached_property

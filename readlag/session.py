@@ -99,3 +99,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_copy(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    Used for stages many jobs read: later plans start from a columnar scan
+    with column pruning and filter pushdown instead of the whole lineage, and
+    the copy survives the loss of an executor.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
