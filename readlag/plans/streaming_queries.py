@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readlag.operators.interactions import INTERACTION_COLUMNS
 from readlag.session import fresh_folder
-from readlag.streaming.ingest import start_typed_ingest, start_user_delay_stats
+from readlag.streaming.ingest import (read_user_delay_stats, start_typed_ingest,
+                                      start_user_delay_stats)
 
 RAW_LOG_FILE = "raw_interactions.parquet"
 
@@ -26,4 +27,4 @@ def streaming_user_delay_stats(spark: SparkSession, base_dir: str,
     q = start_user_delay_stats(spark, base_dir, f"{work_dir}/result", f"{work_dir}/checkpoint",
                                file_glob=RAW_LOG_FILE)
     q.awaitTermination()
-    return spark.read.parquet(f"{work_dir}/result")
+    return read_user_delay_stats(spark, f"{work_dir}/result")

@@ -47,9 +47,12 @@ def start_user_delay_stats(spark: SparkSession, source_dir: str, result_dir: str
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep per-user row counts and mean start delay in a result table; returns the query.
 
-    Running sums live in the streaming state store; each batch rewrites the
-    result table from the complete state, which is idempotent if a batch
-    is replayed after a restart.
+    Running sums live in the streaming state store.  In update mode each
+    micro-batch carries only the users it changed, with their new totals;
+    they are written to the batch's own partition of ``result_dir``
+    (``batch_id=<n>``, overwritten if the batch is replayed after a
+    restart), so the work per batch follows the batch, not the number of
+    readers.  ``read_user_delay_stats`` keeps each user's latest row.
     """
     typed = interactions_from_raw(read_log_stream(spark, source_dir, file_glob, max_files_per_trigger))
     stats = (typed.withColumn("d", start_delay()).groupBy("user_id")
@@ -58,9 +61,18 @@ def start_user_delay_stats(spark: SparkSession, source_dir: str, result_dir: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select("user_id", F.col("n").cast("bigint"),
                       (F.col("total") / F.col("n")).alias("mean_time_to_start_seconds"))
-         .write.mode("overwrite").parquet(result_dir))
+         .write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}"))
 
-    writer = (stats.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (stats.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_user_delay_stats(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current per-user statistics: each user's row from the latest batch that changed it."""
+    changes = spark.read.parquet(result_dir)
+    latest = changes.groupBy("user_id").agg(
+        F.max_by(F.struct("n", "mean_time_to_start_seconds"), "batch_id").alias("s"))
+    return latest.select("user_id", F.col("s.n").alias("n"),
+                         F.col("s.mean_time_to_start_seconds").alias("mean_time_to_start_seconds"))
