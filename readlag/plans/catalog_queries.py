@@ -217,8 +217,8 @@ SELECT raw_book_id, try_cast(stripped AS BIGINT) AS book_id FROM r
 WHERE regexp_full_match(stripped, '[0-9]+') AND try_cast(stripped AS BIGINT) IS NOT NULL
 """
 
-CLEAN_CATALOG_SQL = f"""
-WITH lenient AS ({LENIENT_BOOKS_SQL}),
+_CLEAN_CANDIDATES_CTE = f"""
+lenient AS ({LENIENT_BOOKS_SQL}),
 typed AS (
   SELECT CASE WHEN regexp_full_match(regexp_replace(book_id, 'X$', ''), '[0-9]+')
               THEN try_cast(regexp_replace(book_id, 'X$', '') AS BIGINT) END AS book_id,
@@ -236,6 +236,10 @@ kept AS (
     AND isfinite(pages_value) AND pages_value >= 1
     AND try_cast(trunc(pages_value) AS INTEGER) IS NOT NULL
     AND CAST(v10 AS INT) + CAST(v13 AS INT) + CAST(vd AS INT) >= 1)
+"""
+
+CLEAN_CATALOG_SQL = f"""
+WITH {_CLEAN_CANDIDATES_CTE}
 SELECT * FROM kept
 WHERE book_id IN (SELECT book_id FROM kept GROUP BY book_id HAVING count(*) = 1)
 """
@@ -309,3 +313,23 @@ UNION ALL SELECT 2, 'language', count(*) FILTER (WHERE lang) FROM f
 UNION ALL SELECT 3, 'pages', count(*) FILTER (WHERE lang AND pages_ok) FROM f
 UNION ALL SELECT 4, 'description', count(*) FILTER (WHERE lang AND pages_ok AND desc_ok) FROM f
 """
+
+
+def catalog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Book ids dropped from the cleaned catalog because they still hold different records."""
+    return cat.clean_catalog_parts(Pipeline(spark, base_dir).books_lenient).quarantined
+
+
+def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog records the lenient ingest rejects (null description), with the reason."""
+    return ingest.books_rejected(Pipeline(spark, base_dir).raw_books)
+
+
+CATALOG_QUARANTINE_SQL = f"""
+WITH {_CLEAN_CANDIDATES_CTE}
+SELECT book_id, 'conflicting records' AS reason FROM kept GROUP BY book_id HAVING count(*) > 1
+"""
+
+INGEST_REJECTS_SQL = """
+SELECT book_id, 'null description' AS reason FROM raw_books WHERE description IS NULL
+"""

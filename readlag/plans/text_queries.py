@@ -250,3 +250,23 @@ WITH raw AS (
   GROUP BY t.book_id, t.term)
 SELECT book_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY book_id)) AS weight FROM raw
 """
+
+WORD_COUNT_REPORT_SQL = f"""
+SELECT count(*) AS distinct_words, count(*) FILTER (WHERE n >= 2) AS kept_words
+FROM (SELECT word, count(*) AS n FROM ({_TOKEN_POSITIONS_SQL}) t GROUP BY word) w
+"""
+
+WORD_VECTOR_PROBLEMS_SQL = r"""
+WITH lines AS (SELECT line, string_split(line, ' ') AS parts FROM word_vectors),
+checked AS (
+  SELECT line, parts[1] AS word,
+         coalesce(len(parts) = 51 AND parts[1] <> ''
+           AND list_bool_and(list_transform(parts[2:51], lambda x:
+                 regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND isfinite(CAST(x AS DOUBLE)))), false) AS valid
+  FROM lines)
+SELECT 'malformed' AS problem, substr(line, 1, 40) AS detail FROM checked WHERE NOT valid
+UNION ALL
+SELECT 'duplicate', word || ' x' || CAST(count(*) AS VARCHAR) FROM checked WHERE valid
+GROUP BY word HAVING count(*) > 1
+"""
