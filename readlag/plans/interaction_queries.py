@@ -361,3 +361,51 @@ STREAMING_USER_DELAY_STATS_SQL = f"""
 SELECT user_id, count(*) AS n, avg(time_to_start_seconds) AS mean_time_to_start_seconds
 FROM ({INTERACTION_DURATIONS_SQL}) d GROUP BY user_id
 """
+
+
+def year_band_rows(p: Pipeline) -> DataFrame:
+    """Catalog interactions with a start delay from one day to one year, with ``days``."""
+    d = p.restricted.withColumn("d", inter.start_delay())
+    return (d.filter(F.col("d").between(inter.DAY_SECONDS, inter.YEAR_SECONDS))
+            .withColumn("days", F.col("d") / 86400.0))
+
+
+def _delay_profile(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("days").alias("mean_days"),
+        F.stddev_pop("days").alias("stddev_days"), F.min("days").alias("min_days"),
+        F.max("days").alias("max_days"))
+
+
+def user_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reader: count, mean, population deviation, minimum and maximum of the
+    one-day-to-one-year start delays, in days (partial aggregates run map-side,
+    so a reader with a large share of the log costs no single task more)."""
+    return _delay_profile(year_band_rows(Pipeline(spark, base_dir)), ["user_id"])
+
+
+def language_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalog language code: the same delay profile, the language feature's signal alone."""
+    p = Pipeline(spark, base_dir)
+    rows = year_band_rows(p).join(p.catalog.select("book_id", "language_code"), "book_id")
+    return _delay_profile(rows, ["language_code"])
+
+
+_YEAR_BAND_ROWS_SQL = f"""
+SELECT user_id, book_id, (epoch(started_at) - epoch(date_added)) / 86400.0 AS days
+FROM ({CATALOG_INTERACTIONS_SQL}) r
+WHERE epoch(started_at) - epoch(date_added) BETWEEN 86400 AND 31536000
+"""
+
+USER_DELAY_PROFILE_SQL = f"""
+SELECT user_id, count(*) AS n, avg(days) AS mean_days, stddev_pop(days) AS stddev_days,
+       min(days) AS min_days, max(days) AS max_days
+FROM ({_YEAR_BAND_ROWS_SQL}) d GROUP BY user_id
+"""
+
+LANGUAGE_DELAY_SUMMARY_SQL = f"""
+SELECT c.language_code, count(*) AS n, avg(days) AS mean_days, stddev_pop(days) AS stddev_days,
+       min(days) AS min_days, max(days) AS max_days
+FROM ({_YEAR_BAND_ROWS_SQL}) d JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = d.book_id
+GROUP BY c.language_code
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from readlag.plans import catalog_queries as cq
+from readlag.plans import interaction_queries as iq
 from readlag.plans import text_queries as tq
 from sqlcheck import assert_same_rows, duck
 
@@ -14,6 +15,8 @@ CASES = [
     (cq.catalog_quarantine, cq.CATALOG_QUARANTINE_SQL),
     (cq.ingest_rejects, cq.INGEST_REJECTS_SQL),
     (cq.clean_catalog, cq.CLEAN_CATALOG_SQL),
+    (iq.user_delay_profile, iq.USER_DELAY_PROFILE_SQL),
+    (iq.language_delay_summary, iq.LANGUAGE_DELAY_SUMMARY_SQL),
 ]
 
 
