@@ -391,7 +391,7 @@ def language_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return _delay_profile(rows, ["language_code"])
 
 
-_YEAR_BAND_ROWS_SQL = f"""
+YEAR_BAND_ROWS_SQL = f"""
 SELECT user_id, book_id, (epoch(started_at) - epoch(date_added)) / 86400.0 AS days
 FROM ({CATALOG_INTERACTIONS_SQL}) r
 WHERE epoch(started_at) - epoch(date_added) BETWEEN 86400 AND 31536000
@@ -400,12 +400,27 @@ WHERE epoch(started_at) - epoch(date_added) BETWEEN 86400 AND 31536000
 USER_DELAY_PROFILE_SQL = f"""
 SELECT user_id, count(*) AS n, avg(days) AS mean_days, stddev_pop(days) AS stddev_days,
        min(days) AS min_days, max(days) AS max_days
-FROM ({_YEAR_BAND_ROWS_SQL}) d GROUP BY user_id
+FROM ({YEAR_BAND_ROWS_SQL}) d GROUP BY user_id
 """
 
 LANGUAGE_DELAY_SUMMARY_SQL = f"""
 SELECT c.language_code, count(*) AS n, avg(days) AS mean_days, stddev_pop(days) AS stddev_days,
        min(days) AS min_days, max(days) AS max_days
-FROM ({_YEAR_BAND_ROWS_SQL}) d JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = d.book_id
+FROM ({YEAR_BAND_ROWS_SQL}) d JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = d.book_id
 GROUP BY c.language_code
 """
+
+
+def user_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per reader: approximate quartiles of the one-day-to-one-year delays, in days.
+
+    Each reader's values go into a bounded quantile sketch that merges
+    map-side, so a reader holding a large share of the log never sends all
+    of its values to one task.  Each reported value is one of the reader's
+    delays, with a rank error of about ``n / accuracy``.
+    """
+    rows = year_band_rows(Pipeline(spark, base_dir))
+    q = F.percentile_approx("days", [0.25, 0.5, 0.75], accuracy)
+    return (rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("user_id", "n", F.col("q")[0].alias("q1_days"),
+                    F.col("q")[1].alias("median_days"), F.col("q")[2].alias("q3_days")))

@@ -107,3 +107,20 @@ def test_scored_sequences_cover_every_row(spark, tiny_dir):
     scored = mq.score_sequences(spark, tiny_dir)
     assert scored.count() == rows
     assert scored.filter(F.col("prediction").isNull()).count() == 0
+
+
+def test_user_delay_quantiles_are_close_ranked_values(spark, small_dir):
+    exact: dict[str, list[float]] = {}
+    sql = f"SELECT user_id, days FROM ({iq.YEAR_BAND_ROWS_SQL}) d"
+    for user, days in duck(small_dir).execute(sql).fetchall():
+        exact.setdefault(user, []).append(days)
+    got = iq.user_delay_quantiles(spark, small_dir).collect()
+    assert {r["user_id"] for r in got} == set(exact)
+    for r in got:
+        values = sorted(exact[r["user_id"]])
+        n = len(values)
+        assert r["n"] == n
+        assert r["q1_days"] <= r["median_days"] <= r["q3_days"]
+        for q, v in ((0.25, r["q1_days"]), (0.5, r["median_days"]), (0.75, r["q3_days"])):
+            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, rel_tol=1e-12)]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
