@@ -107,9 +107,7 @@ def deduplicate_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def year_band_days(p: Pipeline) -> DataFrame:
     """Start delays of catalog interactions from one day to one year, in days."""
-    d = p.restricted.withColumn("d", inter.start_delay())
-    return (d.filter(F.col("d").between(inter.DAY_SECONDS, inter.YEAR_SECONDS))
-            .select((F.col("d") / 86400.0).alias("days")))
+    return year_band_rows(p).select("days")
 
 
 def delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
