@@ -256,7 +256,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | N
 
     hits = named.mapInArrow(_probe(block, buckets), PACKED).groupBy("bucket").applyInArrow(_match(np.uint32, False, buckets), PACKED)
     texts = docs.withColumn("bucket", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int")).otherwise(_home_column(buckets)))
-    windows = (texts.where("doc_id is not null").groupBy("bucket").cogroup(hits.groupBy("bucket"))
+    # Both passes over the texts group them alike, so Spark moves them once.
+    windows = (texts.groupBy("bucket").cogroup(hits.groupBy("bucket"))
                .applyInArrow(_extend(block, window, buckets), PACKED))
     repeats = windows.groupBy("bucket").applyInArrow(_match(np.uint64, True, buckets), PACKED)
     return (texts.groupBy("bucket").cogroup(repeats.groupBy("bucket"))
