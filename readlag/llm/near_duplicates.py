@@ -29,7 +29,7 @@ from readlag.session import written_copy
 
 BANDS, ROWS = 32, 5
 #: Shingles that one block of a family holds, and documents that stand for a large family in each of its blocks.
-BLOCK_SHINGLES, HUBS = 600_000, 64
+BLOCK_SHINGLES, HUBS = 120_000, 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
