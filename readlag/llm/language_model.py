@@ -161,6 +161,7 @@ class MixingModel:
         self.counts = counts
         self.weights = np.tile(np.array([0.0, 0.0, 0.1, 0.2, 0.3, 0.4, 0.0]), (SETS, 1))
         self.hits = np.zeros((256 * STEPS, 2))
+        self.met: _Remembered | None = None
 
     def inputs(self, codes: np.ndarray, bit: int, known: int) -> tuple[np.ndarray, np.ndarray]:
         """What the predictors say, as log-odds, and the set of weights; ``known`` occurrences are taken off."""
@@ -306,7 +307,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, frequent, often = shared.value
-        often, remembered = np.append(often, 0), _Remembered(model)
+        often = np.append(often, 0)
+        model.met = remembered = model.met or _Remembered(model)  # a worker's later tasks use it too
         for batch in batches:
             for run in word_runs(batch.column(1), lower=True):
                 rows = len(run.bounds) - 1
