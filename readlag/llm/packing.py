@@ -11,10 +11,13 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from readlag.session import written_copy
+
 #: Permitted lengths in tokens, and pieces that are packed together.
 LENGTHS, LOT_PIECES = (512, 1024, 2048, 4096), 1000
 
@@ -51,11 +54,10 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int], cost: Callable[[int]
     return [(number, offset, final[number]) for number, offset in placed]
 
 
-def word_count(text: Column | str) -> Column:
-    """Words of a text, divided at spaces and at ``\\t \\n \\v \\f \\r``; null counts as empty."""
-    text = F.col(text) if isinstance(text, str) else text
-    spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
-    return F.when(spaced == "", 0).otherwise(F.length(spaced) - F.length(F.translate(spaced, " ", "")) + 1)
+@F.pandas_udf("long")
+def word_count(texts: pd.Series) -> pd.Series:
+    """Words of each text, divided at spaces and at ``\\t \\n \\v \\f \\r``; null counts as empty."""
+    return texts.map(lambda t: len(t.encode().split()) if t else 0).astype("int64")
 
 
 def pack_documents(docs: DataFrame, tokens: Column | None = None, lengths: Sequence[int] = LENGTHS) -> DataFrame:
@@ -76,7 +78,7 @@ def pack_documents(docs: DataFrame, tokens: Column | None = None, lengths: Seque
     """
     tokens = word_count("text") + 1 if tokens is None else tokens
     longest = max(lengths)
-    sized = docs.select("doc_id", tokens.cast("long").alias("tokens")).where("tokens > 0")
+    sized = written_copy(docs.select("doc_id", tokens.cast("long").alias("tokens")), "token-counts").where("tokens > 0")
     pieces = (sized.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("tokens") - 1) / longest))).alias("piece"))
               .select("doc_id", "piece", (F.col("piece") * longest).alias("first_token"),
                       F.least(F.lit(longest), F.col("tokens") - F.col("piece") * longest).alias("n_tokens")))
