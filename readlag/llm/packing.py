@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from readlag.session import written_copy
 
@@ -54,7 +55,7 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int], cost: Callable[[int]
     return [(number, offset, final[number]) for number, offset in placed]
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Words of each text, divided at spaces and at ``\\t \\n \\v \\f \\r``; null counts as empty."""
     return texts.map(lambda t: len(t.encode().split()) if t else 0).astype("int64")
