@@ -32,12 +32,16 @@ def repair_book_id(col: Column | str) -> Column:
     return parse_long_id(F.regexp_replace(_c(col), r"X\z", ""))
 
 
+# Digits with an optional fraction and exponent; casts also take suffixes such as ``320d`` and hexadecimal forms.
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_number(col: Column | str) -> Column:
     """Text to a finite double (``320``, ``320.0``, `` 7``); else null.
 
     Thousands separators, words, empty text and non-finite values give null.
     """
-    v = _c(col).try_cast("double")
+    v = F.when(_c(col).rlike(DECIMAL_NUMBER), _c(col)).try_cast("double")
     return F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from readlag.functions.dates import parse_event_time, seconds_between
 from readlag.functions.splitting import split_of_user
+from readlag.session import written_copy
 
 DAY_SECONDS = 86400
 YEAR_SECONDS = 31536000
@@ -92,7 +93,8 @@ def label_rows(splits: DataFrame) -> DataFrame:
 def add_user_mean(df: DataFrame, label: str = "time_to_start_seconds",
                   keys: tuple[str, ...] = ("split", "user_id")) -> DataFrame:
     """Add the mean label of the row's user and split, with and without the row."""
-    stats = df.groupBy(*keys).agg(F.sum(label).alias("_s"), F.count(label).alias("_n"))
+    # Spark splits a reader with very many rows only if the sums are read, not computed, in the join's plan.
+    stats = written_copy(df.groupBy(*keys).agg(F.sum(label).alias("_s"), F.count(label).alias("_n")), "user-sums")
     y = F.col(label).cast("double")
     return (df.join(stats, list(keys), "left")
             .withColumn("user_avg_time_to_start", F.col("_s") / F.col("_n"))

@@ -1,88 +1,45 @@
 """Global positions and running totals without a single-task window.
 
-``row_number()`` over an unpartitioned window moves every row into one
-task.  Instead, rows are cut into ordered buckets by key boundaries taken
-from a seeded sample (the idea behind range partitioning, but written as a
-deterministic expression so every re-evaluation agrees).  Each bucket is
-ranked on its own, and the bucket sizes, a list no longer than the number
-of buckets, give each bucket's offset.  Ties on the full key never straddle
-two buckets, so a key repeated across a third of the rows still lands in
-one bucket only if those rows are identical in every key column.
+``row_number()`` over an unpartitioned window moves every row into one task.
+Instead, the rows are stored once, dealt into ranges of the sort key, and
+stored again with the number of their range.  Each range is ranked on its
+own, and the sizes of the ranges before it give its offset.  Rows with equal
+keys share a range.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-SAMPLES_PER_BUCKET = 20
-MAX_BUCKETS = 20_000
+from readlag.session import written_copy
 
+ROWS_PER_RANGE = 200_000
 
-def _literal(value, dtype) -> Column:
-    return F.lit(value).cast(dtype)
 
+def _in_ranges(df: DataFrame, keys: list[str], size: Column, rows_per_range: int) -> DataFrame:
+    """``df`` with ``_range``, its place in key order, and ``_before``, the total ``size`` of all ranges before it."""
+    stored = written_copy(df, "unordered")
+    ranges = max(1, math.ceil(stored.count() / rows_per_range))
+    dealt = written_copy(stored.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id()), "ordered")
+    totals = dealt.groupBy("_range").agg(size.alias("_size"))
+    upto = F.sum("_size").over(Window.orderBy("_range"))  # one row per range
+    return dealt.join(totals.select("_range", (upto - F.col("_size")).alias("_before")), "_range")
 
-def bucket_expression(df: DataFrame, keys: list[str], n_rows: int,
-                      rows_per_bucket: int = ROWS_PER_BUCKET, seed: int = 17) -> Column:
-    """An order-preserving bucket number (0-based) for the composite ``keys``."""
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-    if n_buckets == 1:
-        return F.lit(0)
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / max(n_rows, 1))
-    types = dict(df.dtypes)
-    sample = (df.select(*keys).sample(False, fraction, seed)
-              .orderBy(*keys).collect())
-    if not sample:
-        return F.lit(0)
-    step = len(sample) / n_buckets
-    bounds = []
-    for i in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or tuple(row) != tuple(bounds[-1]):
-            bounds.append(row)
-    key = F.struct(*[F.col(k) for k in keys])
-    ge = [(key >= F.struct(*[_literal(b[k], types[k]).alias(k) for k in keys])).cast("int")
-          for b in bounds]
-    return reduce(lambda a, b: a + b, ge, F.lit(0))
 
-
-def with_global_index(df: DataFrame, keys: list[str], name: str = "position",
-                      start: int = 0, n_rows: int | None = None,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_global_index(df: DataFrame, keys: list[str], name: str = "position", start: int = 0,
+                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add a dense position (``start``, ``start + 1``, ...) in ascending ``keys`` order."""
-    if n_rows is None:
-        n_rows = df.count()
-    bucket = bucket_expression(df, keys, n_rows, rows_per_bucket)
-    b = df.withColumn("_bucket", bucket)
-    sizes = dict(b.groupBy("_bucket").count().collect())
-    offsets, total = [], 0
-    for i in range(max(sizes, default=0) + 1):
-        offsets.append(total)
-        total += sizes.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                          (F.col("_bucket") + 1).cast("int"))
-    w = Window.partitionBy("_bucket").orderBy(*keys)
-    return (b.withColumn(name, offset + F.row_number().over(w) - 1 + F.lit(start))
-            .drop("_bucket"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
+    return (_in_ranges(df, keys, F.count("*"), rows_per_range)
+            .withColumn(name, F.col("_before") + place - 1 + F.lit(start)).select(*df.columns, name))
 
 
 def with_running_total(df: DataFrame, key: str, weight: str, name: str = "running",
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add the cumulative sum of ``weight`` over rows ordered by a unique ``key``."""
-    n_rows = df.count()
-    bucket = bucket_expression(df, [key], n_rows, rows_per_bucket)
-    b = df.withColumn("_bucket", bucket)
-    sums = dict(b.groupBy("_bucket").agg(F.sum(weight)).collect())
-    offsets, total = [], 0
-    for i in range(max(sums, default=0) + 1):
-        offsets.append(total)
-        total += sums.get(i, 0) or 0
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), (F.col("_bucket") + 1).cast("int"))
-    w = (Window.partitionBy("_bucket").orderBy(key)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return b.withColumn(name, offset + F.sum(weight).over(w)).drop("_bucket")
+    inside = F.sum(weight).over(Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (_in_ranges(df, [key], F.coalesce(F.sum(weight), F.lit(0)), rows_per_range)
+            .withColumn(name, F.col("_before") + inside).select(*df.columns, name))

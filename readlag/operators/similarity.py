@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readlag.session import written_copy
+
 HISTORY_KEYS = ["split", "user_id"]
 
 
@@ -64,8 +66,8 @@ def history_similarity_dense(rows: DataFrame, vectors: DataFrame, dim: int,
     pairs = rows.select(*keys, "book_id").distinct()
     sizes = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_h"))
     withv = pairs.join(units, "book_id")
-    sums = withv.groupBy(*keys).agg(
-        *[F.sum(F.col("unit")[i]).alias(f"_s{i}") for i in range(dim)])
+    sums = written_copy(withv.groupBy(*keys).agg(
+        *[F.sum(F.col("unit")[i]).alias(f"_s{i}") for i in range(dim)]), "history-sums")
     dot = sum((F.col("unit")[i] * F.col(f"_s{i}") for i in range(1, dim)),
               F.col("unit")[0] * F.col("_s0"))
     dots = withv.join(sums, keys).select(*keys, "book_id", dot.alias("_dot"),

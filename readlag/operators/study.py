@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readlag.functions.dates import seconds_between
+from readlag.session import written_copy
 
 MIN_HISTORY_ROWS = 3
 
@@ -22,8 +23,8 @@ def users_with_history(interactions: DataFrame, catalog: DataFrame,
     """Catalog-matched rows (book with a description) of users with ``min_rows`` or more."""
     described = catalog.filter(F.col("description").isNotNull() & (F.col("description") != ""))
     matched = interactions.join(described.select("book_id"), "book_id", "left_semi")
-    counts = (matched.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
-              .filter(F.col("n_rows") >= min_rows))
+    counts = written_copy(matched.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+                          .filter(F.col("n_rows") >= min_rows), "user-counts")
     return (matched.join(counts, "user_id")
             .select("review_id", "user_id", "book_id", "date_added", "read_at", "started_at",
                     F.col("n_rows").cast("bigint")))
@@ -48,7 +49,7 @@ def capped_users(history: DataFrame, n: int = 1000) -> DataFrame:
 def anchor_similarity(history: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per user with a non-negative anchor delay: the anchor and its mean cosine
     to the user's rows for other books, repeats counted (null when none)."""
-    anchors = earliest_read(history).filter(F.col("delay_days") >= 0)
+    anchors = written_copy(earliest_read(history).filter(F.col("delay_days") >= 0), "anchors")
     others = (history.select("user_id", "book_id")
               .join(anchors.select("user_id", F.col("book_id").alias("_anchor")), "user_id")
               .filter(F.col("book_id") != F.col("_anchor")))

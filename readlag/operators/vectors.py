@@ -30,7 +30,7 @@ def parse_word_vectors(lines: DataFrame, dim: int = VECTOR_DIM, column: str = "l
     parts = F.split(F.col(column), " ", -1)
     numbers = F.slice(parts, 2, dim)
     valid = ((F.size(parts) == dim + 1) & (F.element_at(parts, 1) != "")
-             & F.forall(numbers, lambda x: x.rlike(NUMBER)))
+             & F.forall(numbers, lambda x: x.rlike(NUMBER) & (F.abs(x.try_cast("float")) < float("inf"))))
     tagged = lines.select(
         F.col(column).alias("line"), valid.alias("valid"),
         F.element_at(parts, 1).alias("word"), numbers.alias("numbers"),

@@ -88,7 +88,7 @@ def word_vector_problems(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed lines and words with more than one valid line, as one report."""
     parsed = Pipeline(spark, base_dir).parsed_vectors
     bad = parsed.malformed.select(F.lit("malformed").alias("problem"),
-                                  F.substring("line", 1, 40).alias("detail"))
+                                  F.col("line").alias("detail"))
     dup = parsed.duplicates.select(F.lit("duplicate").alias("problem"),
                                    F.concat_ws(" x", "word", F.col("n_lines").cast("string")).alias("detail"))
     return bad.unionByName(dup)
@@ -265,7 +265,7 @@ checked AS (
                  regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                  AND isfinite(CAST(x AS DOUBLE)))), false) AS valid
   FROM lines)
-SELECT 'malformed' AS problem, substr(line, 1, 40) AS detail FROM checked WHERE NOT valid
+SELECT 'malformed' AS problem, line AS detail FROM checked WHERE NOT valid
 UNION ALL
 SELECT 'duplicate', word || ' x' || CAST(count(*) AS VARCHAR) FROM checked WHERE valid
 GROUP BY word HAVING count(*) > 1

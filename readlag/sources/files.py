@@ -3,12 +3,14 @@
 CSV is written with every field quoted and quotes doubled, and read back
 by explicit schema in multi-line mode, so commas, quotes, line breaks,
 leading and trailing spaces and leading zeros survive.  Nulls are written
-as an unquoted marker so that an empty string and a null stay distinct.
+as a marker so that an empty string and a null stay distinct; a text that
+looks like the marker gets one more backslash.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -25,13 +27,16 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headed CSV that round-trips through ``read_csv_table``; ``mode`` overwrite or append."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    df.write.mode(mode).options(**_CSV_WRITE).csv(path)
+    strings = {c: F.when(F.col(f"`{c}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`"))
+               for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(strings).write.mode(mode).options(**_CSV_WRITE).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str,
                    columns: list[str] | None = None) -> DataFrame:
     """Read headed CSV by explicit schema, optionally keeping only ``columns``."""
     df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    df = df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\(\\+N)$", "$1") for c, kind in df.dtypes if kind == "string"})
     return df.select(*columns) if columns else df
 
 

@@ -126,7 +126,7 @@ def test_batch_mean_rmse_example(spark):
 
 def test_global_index_is_dense_across_buckets(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(500)] + [(3, 3)] * 40, "a int, b int")
-    out = with_global_index(df, ["a", "b"], "pos", start=2, rows_per_bucket=50)
+    out = with_global_index(df, ["a", "b"], "pos", start=2, rows_per_range=50)
     positions = sorted(r["pos"] for r in out.collect())
     assert positions == list(range(2, 2 + 540))
     ordered = [(r["a"], r["b"]) for r in out.orderBy("pos").collect()]
