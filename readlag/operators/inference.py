@@ -65,8 +65,9 @@ def hashing_encoder_factory(dim: int = 64, seed: int = 11) -> Callable:
 def bag_of_ids_model_factory(weights: np.ndarray, bias: float) -> Callable:
     """A sequence model: mean of per-id weights over the true length, plus a bias.
 
-    ``weights`` is indexed by token id (ids beyond it weigh 0).  It scores
-    each row on its own, whatever the batch size.
+    ``weights`` is indexed by token id modulo its length, so its size need not
+    grow with the vocabulary; padding and unknown words (ids 0 and 1) weigh
+    0.  It scores each row on its own, whatever the batch size.
     """
     w = np.asarray(weights, dtype=np.float64)
 
@@ -75,8 +76,7 @@ def bag_of_ids_model_factory(weights: np.ndarray, bias: float) -> Callable:
             ids = encoded.astype(np.int64)
             n = lengths.reshape(-1).astype(np.int64)
             mask = np.arange(ids.shape[1])[None, :] < n[:, None]
-            safe = np.where(ids < len(w), ids, 0)
-            vals = np.where(mask & (ids < len(w)), w[safe], 0.0)
+            vals = np.where(mask & (ids > 1), w[ids % len(w)], 0.0)
             return bias + vals.sum(axis=1) / np.maximum(n, 1)
         return predict
     return make

@@ -80,12 +80,17 @@ def fit_forest(train: DataFrame, features: list[str], label: str = "time_to_star
 def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str, ...] = HELD_OUT,
                   settings: ForestSettings | None = None,
                   label: str = "time_to_start_seconds") -> tuple[PipelineModel, DataFrame, DataFrame]:
-    """Fit on the train split; return the model, held-out predictions and metrics."""
+    """Fit on the train split; return the model, held-out predictions and metrics.
+
+    The metrics have a row for each of ``splits``; one without rows has ``n`` = 0 and null errors.
+    """
     train = features_df.filter(F.col("split") == "train")
     model = fit_forest(train, features, label, settings)
     held = features_df.filter(F.col("split").isin(list(splits)))
     predictions = model.transform(held).drop("features")
-    metrics = error_metrics(predictions, label, "prediction", ["split"])
+    found = error_metrics(predictions, label, "prediction", ["split"])
+    frame = features_df.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    metrics = frame.join(found, "split", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return model, predictions, metrics
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readlag.functions.text import whitespace_tokens
+from readlag.session import written_copy
 
 VECTOR_DIM = 50
 # A finite decimal number, optionally signed, optionally with an exponent.
@@ -48,8 +49,11 @@ def pooled_vectors(normalized: DataFrame, vectors: DataFrame, dim: int = VECTOR_
     """Element-wise mean of the vectors of each description's tokens, occurrences counted.
 
     Tokens are counted per (book, word) first, then joined to the vectors
-    and summed per book in one aggregate of ``dim`` sums.
+    and summed per book in one aggregate of ``dim`` sums.  The vectors are
+    written first: joined to a plain scan, a very frequent word can be split
+    over several tasks.
     """
+    vectors = written_copy(vectors, "word_vectors")
     books = normalized.filter(F.col("modified_description").isNotNull()).select("book_id")
     per_word = (normalized.filter(F.col("modified_description").isNotNull())
                 .select("book_id", F.explode(whitespace_tokens("modified_description")).alias("word"))

@@ -14,7 +14,7 @@ from readlag.plans.feature_queries import TFIDF_FEATURE_TABLE_SQL
 from readlag.plans.interaction_queries import LABEL_ROWS_SQL
 from readlag.plans.text_queries import NORMALIZED_DESCRIPTIONS_SQL
 from readlag.plans.pipeline import Pipeline
-from readlag.session import cut_lineage, fresh_folder
+from readlag.session import cut_lineage, fresh_folder, written_copy
 
 LABEL = "time_to_start_seconds"
 FOREST_FEATURES = ["language_code", "num_pages", "tfidf_similarity", "user_avg_time_to_start"]
@@ -120,31 +120,32 @@ def regressor_learning_curve(spark: SparkSession, base_dir: str, epochs: int = 1
 
 
 def score_sequences(spark: SparkSession, base_dir: str, make_model=None) -> DataFrame:
-    """Apply a sequence model to every encoded description and join it back to the rows.
+    """Apply a sequence model to every encoded description and join the labelled rows to it.
 
-    Without a model, a bag-of-ids model whose per-id weights are the mean
-    training delay (in seconds) of the books using each id is fitted with
-    Spark and applied.
+    A book without labelled interactions has one row, with its prediction and
+    nulls for the interaction.  Without a model, a bag-of-ids model whose
+    weights are the mean training delay (in seconds) of the books using each
+    id is fitted with Spark and applied.
     """
     p = Pipeline(spark, base_dir)
-    rows = p.sequence_rows.cache()
+    rows = written_copy(p.sequence_rows, "sequence_rows")
     if make_model is None:
         make_model = _bag_of_ids_model(rows)
-    scored = inference.score_sequences(rows, make_model)
-    return (rows.join(scored, "book_id")
+    scored = inference.score_sequences(p.sequences, make_model)
+    return (scored.join(rows, "book_id", "left")
             .select("review_id", "user_id", "book_id", "split", LABEL, "prediction"))
 
 
-def _bag_of_ids_model(rows: DataFrame):
+def _bag_of_ids_model(rows: DataFrame, size: int = 1 << 16):
+    """Fit ``size`` weights; in a larger vocabulary several ids share one."""
     train = rows.filter(F.col("split") == "train")
     mean = train.agg(F.avg(LABEL)).collect()[0][0] or 0.0
     per_id = (train.select(F.explode(F.slice("encoded", 1, 200)).alias("id"), LABEL)
               .filter(F.col("id") > 1)
-              .groupBy("id").agg(F.avg(F.col(LABEL) - F.lit(mean)).alias("w")))
-    max_id = per_id.agg(F.max("id")).collect()[0][0] or 0
-    weights = np.zeros(int(max_id) + 1)
-    for r in per_id.toLocalIterator():
-        weights[int(r["id"])] = float(r["w"])
+              .groupBy((F.col("id") % size).alias("place")).agg(F.avg(F.col(LABEL) - F.lit(mean)).alias("w")))
+    weights = np.zeros(size)
+    for r in per_id.collect():
+        weights[r["place"]] = r["w"]
     return inference.bag_of_ids_model_factory(weights, float(mean))
 
 

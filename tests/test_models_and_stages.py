@@ -10,6 +10,8 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from readlag.operators import inference
+from readlag.operators import models as mdl
 from readlag.plans import feature_queries as fq
 from readlag.plans import interaction_queries as iq
 from readlag.plans import model_queries as mq
@@ -94,19 +96,64 @@ def test_text_regressor_curve_and_errors(spark, small_dir):
         assert r["n"] > 0 and 0 <= r["mae_days"] <= r["rmse_days"]
 
 
-def test_forest_beats_nothing_it_should_not(spark, tiny_dir):
+def test_forest_learns_a_planted_signal(spark):
+    draw = np.random.default_rng(3)
+    # Made-up rows: the delay follows the page count, and the other feature is noise.
+    rows = [("train" if k % 4 else "validate", p, z, (10 * p + 5) * mdl.DAY)
+            for k, (p, z) in enumerate(draw.random((400, 2)).tolist())]
+    table = spark.createDataFrame(rows, "split string, num_pages double, noise double, time_to_start_seconds double")
+    settings = mdl.ForestSettings(num_trees=10, max_depth=5)
+    guess = {r["split"]: r for r in mdl.mean_baseline(table).collect()}
+    errors = {r["split"]: r for r in mdl.forest_errors(table, ["num_pages", "noise"], settings=settings)[2].collect()}
+    without = mdl.forest_errors(table, ["noise"], ("validate",), settings)[2].first()
+    assert errors["validate"]["rmse_days"] < 0.2 * guess["validate"]["rmse_days"]
+    assert without["rmse_days"] > 3 * errors["validate"]["rmse_days"]
+    assert errors["test"]["n"] == 0 and errors["test"]["rmse_days"] is None
+
+
+def test_text_regressor_learns_a_planted_signal(spark):
+    x = np.random.default_rng(4).normal(size=(300, 3))
+    y = x @ [4.0, -2.0, 0.0] + 7
+    table = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "x array<double>, y double")
+    fit = mdl.fit_blended_linear(table, "x", "y", 3, epochs=100)
+    off = x @ fit.coefficients + fit.intercept - y
+    assert np.sqrt((off**2).mean()) < 0.2 * y.std()
+
+
+def test_batch_mean_is_at_most_the_true_error(spark, small_dir):
+    one = mq.batch_mean_rmse(spark, small_dir).first()
+    many = mq.batch_mean_rmse(spark, small_dir, size=10).first()
+    assert one["n_batches"] == 1 and math.isclose(one["batch_mean_rmse_days"], one["true_rmse_days"])
+    assert many["n_batches"] == -(-one["n"] // 10) and many["n"] == one["n"]
+    assert math.isclose(many["true_rmse_days"], one["true_rmse_days"])
+    assert many["batch_mean_rmse_days"] < many["true_rmse_days"]
+
+
+def test_equal_descriptions_have_equal_embeddings(spark):
+    docs = spark.createDataFrame([(1, "old sea tales"), (2, "old sea tales"), (3, "garden"), (4, None), (5, "")],
+                                 "book_id long, description string")
+    found = {r["book_id"]: r["embedding"] for r in
+             inference.embed_documents(docs, inference.hashing_encoder_factory(16), 16).collect()}
+    assert found[1] == found[2] != found[3] and found[4] == found[5] == [0.0] * 16
+    assert math.isclose(sum(v * v for v in found[1]), 1, rel_tol=1e-5)
+
+
+def test_forest_reports_every_split_and_variant(spark, tiny_dir):
     rows = {r["split"]: r for r in mq.forest_delay_model(spark, tiny_dir).collect()}
+    assert set(rows) == {"validate", "test"}
     for r in rows.values():
-        assert r["n"] > 0 and np.isfinite(r["mae_days"]) and r["mae_days"] <= r["rmse_days"]
+        assert r["n"] == 0 or 0 <= r["mae_days"] <= r["rmse_days"]
     variants = {r["variant"] for r in mq.feature_ablation_report(spark, tiny_dir).collect()}
     assert variants == {"all", "no_similarity", "no_user_mean", "no_pages"}
 
 
-def test_scored_sequences_cover_every_row(spark, tiny_dir):
+def test_scored_sequences_cover_every_row_and_description(spark, tiny_dir):
     rows = fq.sequence_training_table(spark, tiny_dir).count()
     scored = mq.score_sequences(spark, tiny_dir)
-    assert scored.count() == rows
+    assert scored.filter(F.col("split").isNotNull()).count() == rows
     assert scored.filter(F.col("prediction").isNull()).count() == 0
+    books = {r["book_id"] for r in tq.encoded_sequences(spark, tiny_dir).collect()}
+    assert {r["book_id"] for r in scored.collect()} == books
 
 
 def test_user_delay_quantiles_are_close_ranked_values(spark, small_dir):
