@@ -13,9 +13,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ BLOCK = 1024
 SPREADS = 5.0
 
 
+@cache
 def rotation(width: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng([7, seed]).standard_normal((width, width)))
@@ -60,9 +63,12 @@ def close_pairs(unit: np.ndarray, other: np.ndarray, least: float) -> tuple[np.n
     return a[exact >= least], b[exact >= least]
 
 
-def _unit(rows: list, width: int) -> np.ndarray:
-    x = np.array(rows, float).reshape(-1, width)
-    x /= np.abs(x).max(axis=1, keepdims=True)
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    x = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return x / np.sqrt((x**2).sum(axis=1, keepdims=True))
 
 
@@ -73,7 +79,7 @@ def _deal(bits: int, width: int):
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                keys = band_keys(_unit(part.column(1).to_pylist(), width), bits) * BANDS + np.arange(BANDS)
+                keys = band_keys(_unit(_matrix(part.column(1), width)), bits) * BANDS + np.arange(BANDS)
                 ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
                                                  ["vec_id", "embedding", "buckets"])
@@ -89,8 +95,8 @@ def _compare(least: float, width: int):
         ids, side = table["vec_id"].to_numpy(), table["side"].to_numpy()
         order = np.lexsort((ids, side))
         ids, side = ids[order], side[order]
-        unit = _unit(table["embedding"].to_pylist(), width)[order]
-        bands = np.array(table["buckets"].to_pylist()).reshape(-1, BANDS)[order]
+        unit = _unit(_matrix(table["embedding"], width))[order]
+        bands = _matrix(table["buckets"], BANDS)[order]
         cut = int((side == 0).sum())
         one_block = cut == len(ids)
         first, second = (slice(0, None),) * 2 if one_block else (slice(0, cut), slice(cut, None))
