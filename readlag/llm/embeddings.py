@@ -27,6 +27,8 @@ from readlag.session import written_copy
 BANDS = 56
 #: Vectors of a bucket that are compared together; larger buckets are dealt over several tasks.
 BLOCK = 1024
+#: Buckets of up to ``SMALL`` vectors are compared together, in lots of about ``LOT`` rows.
+SMALL, LOT = 32, 16_384
 #: Standard deviations of the estimate's error that a bound allows for.
 SPREADS = 5.0
 
@@ -49,18 +51,48 @@ def band_keys(unit: np.ndarray, bits: int) -> np.ndarray:
     return np.column_stack(keys[:BANDS])
 
 
-def close_pairs(unit: np.ndarray, other: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of ``unit`` and ``other`` with a cosine of ``least`` or more."""
-    width = unit.shape[1]
-    turn = rotation(width, 0)
-    turned = (other @ turn).astype(np.float32)
-    signs = np.where(turned > 0, np.float32(1), np.float32(-1))
-    factor = np.abs(turned).sum(axis=1) / np.sqrt(width)  # how well each code stands for its vector
-    estimate = ((unit @ turn).astype(np.float32) @ signs.T) / np.sqrt(width) / factor
-    spread = np.sqrt(np.maximum(0, 1 - factor**2)) / factor / np.sqrt(max(1, width - 1))
-    a, b = np.nonzero(estimate + SPREADS * spread + 1e-5 >= least)
-    exact = np.concatenate([np.einsum("ij,ij->i", unit[a[k:k + 65536]], other[b[k:k + 65536]]) for k in range(0, len(a), 65536)] or [np.zeros(0)])
-    return a[exact >= least], b[exact >= least]
+class Coded:
+    """Unit vectors with their turned coordinates, the signs of those, and how well the signs stand for each vector."""
+
+    def __init__(self, unit: np.ndarray, factor: np.ndarray):
+        self.unit, self.factor = unit, factor.astype(np.float32)
+        self.turned = (unit @ rotation(unit.shape[1], 0)).astype(np.float32)
+        self.signs = np.where(self.turned > 0, np.float32(1), np.float32(-1))
+
+    def close(self, a: np.ndarray, b: np.ndarray, products: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the pairs (a, b) with a cosine of ``least`` or more, given the products of vectors ``a`` and codes ``b``."""
+        width, factor = self.unit.shape[1], self.factor[b]
+        spread = np.sqrt(np.maximum(0, 1 - factor**2)) / factor / np.sqrt(max(1, width - 1))
+        at = np.nonzero(products / np.sqrt(width) / factor + SPREADS * spread + 1e-5 >= least)
+        a, b = np.broadcast_to(a, products.shape)[at], np.broadcast_to(b, products.shape)[at]
+        exact = _products(self.unit, self.unit, a, b)
+        return a[exact >= least], b[exact >= least]
+
+    def across(self, first: range, second: range, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Close pairs of a vector in ``first`` and one in ``second``."""
+        b = np.arange(second.start, second.stop)
+        for k in range(first.start, first.stop, 256):
+            a = np.arange(k, min(k + 256, first.stop))
+            yield self.close(a[:, None], b[None, :], self.turned[a] @ self.signs[second.start:second.stop].T, least)
+
+    def within(self, bucket: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Close pairs within each bucket, the vectors being sorted by bucket; small buckets are compared together."""
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        sizes = np.diff(np.append(starts, len(bucket)))
+        for start, size in zip(starts[sizes > SMALL].tolist(), sizes[sizes > SMALL].tolist()):
+            for a, b in self.across(range(start, start + size), range(start, start + size), least):
+                yield a[a < b], b[a < b]
+        after = np.repeat(np.where(sizes > SMALL, 0, starts + sizes), sizes) - np.arange(len(bucket))  # rows left in the bucket, itself included
+        for step in range(1, SMALL):
+            a = np.flatnonzero(after > step)
+            if not len(a):
+                break
+            yield self.close(a, a + step, _products(self.turned, self.signs, a, a + step), least)
+
+
+def _products(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The dot products of rows ``a`` of ``x`` and rows ``b`` of ``y``."""
+    return np.concatenate([np.einsum("ij,ij->i", x[a[k:k + 65536]], y[b[k:k + 65536]]) for k in range(0, len(a), 65536)] or [np.zeros(0)])
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -68,50 +100,49 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    x = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    x = vectors.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x**2).sum(axis=1, keepdims=True))
 
 
 def _deal(bits: int, width: int):
-    """Vectors to their buckets, one per band."""
+    """Vectors with the factor of their code and their buckets, one per band."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                keys = band_keys(_unit(_matrix(part.column(1), width)), bits) * BANDS + np.arange(BANDS)
+                unit = _unit(_matrix(part.column(1), width))
+                factor = np.abs(unit @ rotation(width, 0)).sum(axis=1) / np.sqrt(width)
+                keys = (band_keys(unit, bits) * BANDS + np.arange(BANDS)).astype(np.int32)
                 ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-                                                 ["vec_id", "embedding", "buckets"])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(factor.astype(np.float32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
+                    ["vec_id", "embedding", "factor", "buckets"])
 
     return deal
 
 
 def _compare(least: float, width: int):
-    """The rows of two blocks of a bucket to the number of links of each vector, and links that join them."""
+    """A lot of buckets, or two blocks of one, to the number of links of each vector, and links that join them."""
 
     def compare(table: pa.Table) -> pa.Table:
-        band = table["bucket"][0].as_py() % BANDS
-        ids, side = table["vec_id"].to_numpy(), table["side"].to_numpy()
-        order = np.lexsort((ids, side))
-        ids, side = ids[order], side[order]
-        unit = _unit(_matrix(table["embedding"], width))[order]
+        ids, side, bucket = (table[c].to_numpy() for c in ("vec_id", "side", "bucket"))
+        order = np.lexsort((ids, bucket, side))
+        ids, bucket, n = ids[order], bucket[order], len(ids)
+        coded = Coded(_unit(_matrix(table["embedding"], width))[order], table["factor"].to_numpy()[order])
         bands = _matrix(table["buckets"], BANDS)[order]
         cut = int((side == 0).sum())
-        one_block = cut == len(ids)
-        first, second = (slice(0, None),) * 2 if one_block else (slice(0, cut), slice(cut, None))
-        links, near, n = np.zeros(len(ids), np.int64), [], len(ids)
-        for k in range(0, len(ids[first]), 256):
-            a, b = close_pairs(unit[first][k:k + 256], unit[second], least)
-            a, b = a + k, b + (0 if one_block else cut)
-            new = ~(bands[a, :band] == bands[b, :band]).any(axis=1)  # else an earlier band has counted the pair
-            new &= (a < b) if one_block else new
-            links += np.bincount(a[new], minlength=n) + np.bincount(b[new], minlength=n)
+        found = coded.within(bucket, least) if cut == n else coded.across(range(cut), range(cut, n), least)
+        links, near = np.zeros(n, np.int64), [(np.zeros(0, int),) * 2]
+        for a, b in found:
+            first = (bands[a] == bands[b]).argmax(axis=1)  # the first band that has the pair counts it
+            new = first == bucket[a] % BANDS
             near.append((a[new], b[new]))
-        a, b = (np.concatenate(x) for x in zip(*near)) if near else (np.zeros(0, int),) * 2
-        # each vector keeps its link to the smallest other one, and so does the graph of the links between those
-        tree = _forest(n, a, b)
-        kept = np.flatnonzero((links > 0) | (tree != np.arange(n)))
+            links += np.bincount(a[new], minlength=n) + np.bincount(b[new], minlength=n)
+        # each vector keeps a link to the smallest one of its bucket that links lead to
+        tree = _forest(n, *(np.concatenate(x) for x in zip(*near)))
+        kept = np.flatnonzero(links)
         return pa.table({"vec_id": ids[kept], "links": links[kept], "joined": ids[tree[kept]]})
 
     return compare
@@ -146,7 +177,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     """
     whole = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(
         "embedding", lambda x: x != 0)
-    sound = vectors.where(whole).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    sound = vectors.where(whole).select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding"))
     lengths = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
     plain = vectors.select(F.col("vec_id").cast("long"))
     if lengths is None:
@@ -154,16 +186,18 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     width, rows = lengths
     bits = int(np.clip(rows.bit_length() + 2, 8, 18))
     dealt = written_copy(sound.where(F.size("embedding") == width).dropDuplicates(["vec_id"]).mapInArrow(
-        _deal(bits, width), "vec_id long, embedding array<double>, buckets array<long>"), "vector-codes")
+        _deal(bits, width), f"vec_id long, embedding {kind}, factor float, buckets array<int>"), "vector-codes")
     places = written_copy(dealt.select("vec_id", F.explode("buckets").alias("bucket")), "vector-buckets")
-    sizes = written_copy(places.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"), "bucket-sizes")
+    sizes = written_copy(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+                         .withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "bucket-sizes")
+    lots = (sizes.where("blocks = 1").agg(F.sum("n")).first()[0] or 0) // LOT + 1
     own = places.join(sizes, "bucket").join(dealt, "vec_id").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    # Each block meets itself and every other block once.
+    # Each block meets itself and every other block once; buckets of one block share lots, which are numbered below zero.
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = met.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                       (F.col("block") > F.col("other")).cast("int").alias("side"), "vec_id", "embedding", "buckets")
-    found = written_copy(pairs.groupBy("bucket", "i", "j").applyInArrow(_compare(least, width), "vec_id long, links long, joined long"), "vector-links")
+    lot = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket"))
+    pairs = met.select(lot.alias("lot"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                       (F.col("block") > F.col("other")).cast("int").alias("side"), "bucket", "vec_id", "embedding", "factor", "buckets")
+    found = written_copy(pairs.groupBy("lot", "i", "j").applyInArrow(_compare(least, width), "vec_id long, links long, joined long"), "vector-links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     linked = written_copy(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"), "vector-groups")
