@@ -45,6 +45,11 @@ FREQUENT = 1 << 16
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 WORD, STRING = 0, 1
 _SPACE, _STOP = 0x20, 0x0A
+#: For every half-precision log(1 + n) the count n, then the same with one occurrence taken off; and what the mixer gets of each.
+_SEEN = np.expm1(np.arange(np.float16(44).view(np.uint16) + 1, dtype=np.uint16).view(np.float16).astype(np.float32))
+_LESS = len(_SEEN)
+_SEEN = np.concatenate([_SEEN, np.maximum(0, _SEEN - 1)])
+_SAID = np.log(_SEEN + np.float32(0.1))
 
 
 def byte_strings(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,21 +168,21 @@ class MixingModel:
         self.hits = np.zeros((256 * STEPS, 2))
         self.met: _Remembered | None = None
 
-    def inputs(self, codes: np.ndarray, bit: int, known: int) -> tuple[np.ndarray, np.ndarray]:
-        """What the predictors say, as log-odds, and the set of weights; ``known`` occurrences are taken off."""
-        said, one, level = np.ones((len(codes), CONTEXTS + 1)), _bit(codes, bit), {}
+    def inputs(self, codes: np.ndarray, bit: int, known: bool) -> tuple[np.ndarray, np.ndarray]:
+        """What the predictors say, as log-odds, and the set of weights; of ``known`` strings one occurrence is taken off."""
+        said, level = np.ones((len(codes), CONTEXTS + 1)), {}
+        one = _bit(codes, bit)
+        less = np.column_stack([1 - one, one]) * _LESS if known else 0
         for k, slot in enumerate(_slots(codes, bit)):
-            zeros, ones = np.expm1(self.counts[slot].astype(np.float32)).T
-            if known:
-                zeros, ones = np.maximum(0, zeros - known * (1 - one)), np.maximum(0, ones - known * one)
-            said[:, k] = np.log((ones + 0.1) / (zeros + 0.1))
+            zeros, ones = (self.counts[slot].view(np.uint16) + less).T
+            said[:, k] = _SAID[ones] - _SAID[zeros]
             if k >= BYTES - 1:
-                level[k] = np.searchsorted(LEVELS, zeros + ones, "right")
+                level[k] = np.searchsorted(LEVELS, _SEEN[zeros] + _SEEN[ones], "right")
         return said, (level[BYTES - 1] * 6 + level[BYTES]) * 8 + bit
 
     @staticmethod
     def chance(said: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((said * weights).sum(axis=1), -11, 11)))
+        return 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", said, weights), -11, 11)))
 
     def learn(self, codes: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights after one pass over the strings, each counted ``n`` times, in an order set by a hash."""
@@ -187,7 +192,7 @@ class MixingModel:
         for start in range(0, len(codes), LOT):
             own, count = codes[start:start + LOT], n[start:start + LOT]
             for bit in range(8):
-                said, chosen = self.inputs(own, bit, 1)
+                said, chosen = self.inputs(own, bit, True)
                 off = (_bit(own, bit) - self.chance(said, weights[chosen])) * count
                 slope = np.column_stack([np.bincount(chosen, off * x, SETS) for x in said.T]) / count.sum()
                 power += slope**2
@@ -205,7 +210,7 @@ class MixingModel:
         for start in range(0, len(codes), 1 << 16):
             own, count = codes[start:start + (1 << 16)], n[start:start + (1 << 16)]
             for bit in range(8):
-                said, chosen = self.inputs(own, bit, 1)
+                said, chosen = self.inputs(own, bit, True)
                 at = self.bucket(own, bit, self.chance(said, self.weights[chosen]))
                 hits += np.bincount(2 * at + _bit(own, bit), count, len(hits))
         return hits.reshape(-1, 2)
@@ -214,7 +219,7 @@ class MixingModel:
         """The log-probability of each string's last byte after the four others."""
         total = np.zeros(len(codes))
         for bit in range(8):
-            said, chosen = self.inputs(codes, bit, 0)
+            said, chosen = self.inputs(codes, bit, False)
             chance = self.chance(said, self.weights[chosen])
             zeros, ones = self.hits[self.bucket(codes, bit, chance)].T
             chance = (3 * chance + (ones + 8 * chance) / (zeros + ones + 8)) / 4
