@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readlag.functions.dates import MAX_YEAR, MIN_YEAR
 from readlag.functions.values import ENGLISH_CODES, parse_number
 
 # Columns that never enter a model: identifiers of the text, raw text and dates.
@@ -41,8 +42,13 @@ def handle_missing(df: DataFrame, subset: list[str] | None = None, how: str = "d
 
 
 def coerce_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text columns as wall-clock time; drop rows that fail."""
-    out = df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in columns})
+    """Read ``yyyy-MM-dd HH:mm:ss`` text columns as wall-clock time; drop rows that fail.
+
+    Other forms, such as a bare year, fail too.
+    """
+    exact = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    out = df.withColumns({c: F.when(F.col(c).rlike(exact) & F.substring(c, 1, 4).between(str(MIN_YEAR), str(MAX_YEAR)), F.col(c))
+                          .try_cast("timestamp_ntz") for c in columns})
     return out.dropna(how="any", subset=columns)
 
 

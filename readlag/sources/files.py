@@ -40,8 +40,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str,
     return df.select(*columns) if columns else df
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+def read_json_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """One JSON object per line, every field as text; a field left out is empty, unlike a null one.
+
+    Further fields are ignored, and so are lines that hold no object.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # Exploding keeps the parsed object apart, so that filters on its fields don't parse it again.
+    found = lines.select(F.explode(F.array(F.from_json("value", "map<string,string>"))).alias("m")).where("m is not null")
+    return found.select(*(F.when(F.map_contains_key("m", c), F.col("m")[c]).otherwise("").alias(c) for c in columns))
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

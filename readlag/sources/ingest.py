@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from readlag.functions.dates import parse_event_time
 from readlag.functions.values import parse_long_id, present
-from readlag.sources.tables import (RAW_BOOK_COLUMNS, RAW_BOOKS_SCHEMA,
-                                    RAW_INTERACTIONS_SCHEMA)
+from readlag.sources.tables import RAW_BOOK_COLUMNS
 
 INTERACTION_DATES = ["date_added", "read_at", "started_at"]
 
@@ -105,13 +104,3 @@ def write_books_lenient(raw_books: DataFrame, accepted_path: str,
         .write.mode("overwrite").parquet(rejected_path)
     return IngestReport({"accepted": accepted_path, "rejected": rejected_path},
                         {"accepted": int(acc.get["n"]), "rejected": int(rej.get["n"])})
-
-
-def read_raw_interactions_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines shelf log with every field read as text."""
-    return spark.read.schema(RAW_INTERACTIONS_SCHEMA).json(path)
-
-
-def read_raw_books_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines catalog with every field read as text."""
-    return spark.read.schema(RAW_BOOKS_SCHEMA).json(path)

@@ -39,3 +39,9 @@ def test_streams_read_a_log_of_part_files(spark, tiny_dir, tmp_path):
     got = streaming_queries.streaming_interaction_ingest(spark, str(tmp_path))
     assert got.count() == want.count() > 0
     assert streaming_queries.streaming_user_delay_stats(spark, str(tmp_path)).agg(F.count("*")).first()[0] > 0
+
+
+def test_json_lines_tell_absent_from_null(spark, tmp_path):
+    (tmp_path / "dump.json").write_text('{"b": null, "c": "x\\n\\"", "a": " 1"}\n{"b": 2, "more": {"a": 3}}\nnot an object\n')
+    got = files.read_json_text(spark, str(tmp_path), ["a", "b"]).collect()
+    assert set(map(tuple, got)) == {(" 1", None), ("", "2")}
