@@ -166,6 +166,29 @@ def test_language_model_base_is_exact_and_mixing_learns(docs, rows):
     assert long.bits_per_byte < 3.2  # letters alone take log2(9)
 
 
+def test_every_string_keeps_its_counts(spark, docs, rows):
+    texts = ["".join(w + " " for w in (t or "").encode().lower().decode("latin-1").split(" ") if w) + "\n" for _, t in rows[:70]]
+    seen, after = Counter(), [defaultdict(Counter) for _ in range(5)]
+    for text in texts:
+        text = "\n" * 4 + text
+        for at in range(4, len(text)):
+            seen[text[at - 4:at + 1]] += 1
+            for k in range(5):
+                after[k][text[at - k:at]][ord(text[at])] += 1
+    _, strings = language_model.count_strings(docs.where("doc_id between 0 and 69").selectExpr("text", "1 AS counted"))
+    found = Counter()
+    for r in strings.collect():
+        string = r.text.to_bytes(5, "big").decode("latin-1")
+        found[string] += r.n
+        near = np.frombuffer(r.near, np.float32).reshape(5, 9)
+        for k in range(5):
+            follow, byte = after[k][string[4 - k:4]], ord(string[4])
+            came = [sum(n for b, n in follow.items() if b >> 8 - bits == byte >> 8 - bits) for bits in range(9)]
+            assert near[k].tolist() == [*(a - b for a, b in zip(came, came[1:])), came[8]]
+        assert np.frombuffer(r.path, np.float32)[8] == r.n
+    assert found == seen
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(archives, "RANGE_BYTES", 700)
     rnd = random.Random(9)
