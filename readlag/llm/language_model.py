@@ -11,7 +11,7 @@ The counts are tables that grow with the corpus: each distinct string, a byte
 with its contexts, gets its counts by joins and is scored once.  Texts look up
 frequent strings in a table that every task has, and join the others.
 
-Weights and corrections are learnt from strings of the training texts, each
+Weights and corrections are learnt from all strings of the training texts, each
 weighed by its count; tasks return only sums.  While they learn, one occurrence is
 taken off each string's counts, so that rare contexts aren't trusted too much.
 
@@ -37,8 +37,6 @@ LEVEL_PAIRS = 36
 STEPS = 24
 #: Newton steps for the weights, and strings that are computed together.
 ROUNDS, LOT = 5, 1 << 14
-#: Strings that the weights are learnt from, at most; the counts cover all.
-SAMPLE = 800_000
 #: Words and strings whose counts or scores go to every task; those of all others are joined.
 FREQUENT, FREQUENT_STRINGS = 1 << 16, 1 << 20
 #: Stands for the end of a text among the words.
@@ -294,13 +292,12 @@ def _tally(weights: np.ndarray):
 
 
 def fit_mixing_model(strings: DataFrame) -> MixingModel:
-    """Learn from ``SAMPLE`` counted strings, as :func:`count_strings` returns them.
+    """Learn from all counted strings, as :func:`count_strings` returns them.
 
     The weights of each set minimise the loss over its strings, by Newton's
     method; a step that makes a set's loss greater is halved.
     """
-    strings = written_copy(strings.where("n > 0").orderBy(F.xxhash64("context", "text")).limit(SAMPLE).select("text", "n", "near", "path"), "mixer-strings")
-    model, width = MixingModel(), CONTEXTS + 1
+    strings, model, width = strings.where("n > 0").select("text", "n", "near", "path"), MixingModel(), CONTEXTS + 1
     start = weights = model.weights
     best, step = np.full(weights.shape[:2], np.inf), np.zeros_like(weights)
     for _ in range(ROUNDS):

@@ -189,6 +189,14 @@ def test_every_string_keeps_its_counts(spark, docs, rows):
     assert found == seen
 
 
+def test_weights_are_learnt_from_every_string(spark):
+    rnd = random.Random(6)
+    text = " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(150_000))
+    _, strings = language_model.count_strings(spark.createDataFrame([(text, 1)], "text string, counted int"))
+    assert strings.count() > 800_000
+    assert language_model.fit_mixing_model(strings).hits.sum() == 8 * (len(text) + 2)  # each bit of each byte, and the two that end a text
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(archives, "RANGE_BYTES", 700)
     rnd = random.Random(9)
