@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readlag.llm.components import connected_components
@@ -28,8 +28,8 @@ from readlag.llm.wordhash import as_long, mix, window_hashes, word_runs
 from readlag.session import written_copy
 
 BANDS, ROWS = 32, 5
-#: Shingles that one block of a family holds, and documents that stand for a large family in each of its blocks.
-BLOCK_SHINGLES, HUBS = 120_000, 64
+#: Shingles and documents that one block of a family holds, and documents that stand for a large family in each of its blocks.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS, HUBS = 120_000, 2000, 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -119,15 +119,14 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         part = np.zeros((n, width), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    near = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes - common.astype(np.int64))
-    near &= (sizes > 0)[:, None] & (sizes > 0)
-    links, new = [], np.ones(n, bool)
+    links, new = [], sizes > 0
     for k in range(n):
         if new[k]:
             new[k], reached = False, [k]
             while reached:
                 j = reached.pop()
-                fresh = np.flatnonzero(near[j] & new)
+                both = common[j].astype(np.int64)
+                fresh = np.flatnonzero((100 * both >= percent * (sizes[j] + sizes - both)) & new)
                 new[fresh] = False
                 links += [(j, int(i)) for i in fresh]
                 reached += fresh.tolist()
@@ -173,6 +172,11 @@ def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
             .mapInArrow(_link_groups(size, percent), "a long, b long"))
 
 
+def _blocks() -> Column:
+    """How many blocks a group of sets needs, by its shingles and by its documents."""
+    return F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+
+
 def _compare_families(members: DataFrame, size: int, percent: int) -> DataFrame:
     """The confirmed links within families (node, family, n_shingles, centrality, text).
 
@@ -182,7 +186,7 @@ def _compare_families(members: DataFrame, size: int, percent: int) -> DataFrame:
     component are then compared with all members, block by block, so every
     link that could join two components is looked for.
     """
-    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    sizes = members.groupBy("family").agg(_blocks().alias("blocks"))
     large = written_copy(sizes.where("blocks > 1"), "large-families")
     members = members.join(large, "family", "left")
     own = F.when(F.col("blocks").isNull(), 0).otherwise(F.pmod(F.xxhash64("node"), "blocks")).alias("block")
@@ -203,7 +207,7 @@ def _compare_families(members: DataFrame, size: int, percent: int) -> DataFrame:
     main = (joined.groupBy("family", "component").count()
             .groupBy("family").agg(F.max_by("component", "count").alias("component")))
     left = written_copy(joined.join(main, ["family", "component"], "left_anti"), "outside-main-component")
-    rest = (left.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("rests")))
+    rest = left.groupBy("family").agg(_blocks().alias("rests"))
     both = members.where("blocks is not null").join(rest, "family")
     pair = lambda i, j: (F.col(i) * F.col("rests") + F.col(j)).alias("block")
     against = (both.withColumn("i", F.pmod(F.xxhash64("node"), "blocks"))

@@ -97,6 +97,21 @@ def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, block):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_blocks_of_short_near_copies_hold_few_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 100, raising=False)
+    sizes, link = [], near_duplicates._links
+
+    def links(rows, *rest):
+        sizes.extend(r["count"] for r in rows.groupBy("family", "block").count().collect())
+        return link(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", links)
+    rows = [(k, f"a b c d e f g h i j k l m n o p {k}") for k in range(600)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=4).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 600
+    assert max(sizes) <= 250
+
+
 def test_exact_duplicates_equal_brute_force(docs, rows):
     by = defaultdict(list)
     for i, text in rows:
