@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -171,21 +171,31 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     smallest id that links lead to) and ``kept`` (whether the row has it).
 
     Vectors that are null, empty or all zero, or that hold a null, NaN or
-    infinite number, link with nothing, and neither do vectors of another
-    length than most.  Rows without an id are kept, without a component.
+    infinite number, link with nothing.  Vectors are compared with those of
+    the same length.  Rows without an id are kept, without a component.
     Repeated rows of one id are one vector.
     """
     whole = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists(
         "embedding", lambda x: x != 0)
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     sound = vectors.where(whole).select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding"))
-    lengths = sound.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    lengths = sound.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
     plain = vectors.select(F.col("vec_id").cast("long"))
-    if lengths is None:
+    if not lengths:
         return plain.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width, rows = lengths
+    found = reduce(DataFrame.union, (_links(sound.where(F.size("embedding") == width), width, rows, kind, least) for width, rows in lengths))
+    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
+    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    linked = written_copy(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"), "vector-groups")
+    return (plain.join(linked, "vec_id", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id").isNull() | (F.col("vec_id") == F.col("component_id"))))
+
+
+def _links(vectors: DataFrame, width: int, rows: int, kind: str, least: float) -> DataFrame:
+    """The number of links of each vector and links that join them, for ``rows`` sound vectors of one length."""
     bits = int(np.clip(rows.bit_length() + 2, 8, 18))
-    dealt = written_copy(sound.where(F.size("embedding") == width).dropDuplicates(["vec_id"]).mapInArrow(
+    dealt = written_copy(vectors.dropDuplicates(["vec_id"]).mapInArrow(
         _deal(bits, width), f"vec_id long, embedding {kind}, factor float, buckets array<int>"), "vector-codes")
     places = written_copy(dealt.select("vec_id", F.explode("buckets").alias("bucket")), "vector-buckets")
     sizes = written_copy(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
@@ -197,10 +207,4 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     lot = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket"))
     pairs = met.select(lot.alias("lot"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                        (F.col("block") > F.col("other")).cast("int").alias("side"), "bucket", "vec_id", "embedding", "factor", "buckets")
-    found = written_copy(pairs.groupBy("lot", "i", "j").applyInArrow(_compare(least, width), "vec_id long, links long, joined long"), "vector-links")
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    linked = written_copy(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"), "vector-groups")
-    return (plain.join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id").isNull() | (F.col("vec_id") == F.col("component_id"))))
+    return written_copy(pairs.groupBy("lot", "i", "j").applyInArrow(_compare(least, width), "vec_id long, links long, joined long"), "vector-links")

@@ -246,6 +246,14 @@ def test_embeddings_equal_brute_force(spark, monkeypatch):
             assert (r.n_links, r.component_id, r.kept) == (n[r.vec_id], group[r.vec_id], group[r.vec_id] == r.vec_id)
 
 
+def test_embeddings_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(3)
+    long, short = rng.standard_normal((20, 32)).tolist(), rng.standard_normal((5, 16)).tolist()
+    rows = [*enumerate(long), *((100 + k, v) for k, v in enumerate(short)), (200, short[2]), (300, long[4])]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.component_id) for r in got if r.n_links} == {(102, 102), (200, 102), (4, 4), (300, 4)} and len(got) == len(rows)
+
+
 def test_patterns_of_personal_data():
     spans = lambda t: {k: [t[a:b] for a, b in v] for k, v in personal_data.pattern_spans(t).items() if v}
     assert spans("é a.b+c@x-y.co.uk, @x.y a@b c@d.e@f.g") == {"email": ["a.b+c@x-y.co.uk", "c@d.e"]}
