@@ -35,11 +35,12 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
-def _name(page: int) -> str:
-    return f"<urn:page:{page}>"
+def _name(page: int | None) -> str:
+    """The record's name; a page without an id gets one of its own."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if page is None else f"<urn:page:{page}>"
 
 
-def record_bytes(page: int, url: str, digest: str, length: int, payload: bytes | None, refers_to: int | None) -> bytes:
+def record_bytes(page: int | None, url: str, digest: str, length: int, payload: bytes | None, refers_to: int | None) -> bytes:
     """One gzip member with a response, or with a revisit if ``refers_to`` is given."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
     block = http + (payload or b"")
@@ -84,13 +85,13 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Of pages with equal payloads of ``least_bytes`` or more, the one with the
     largest ``page_id`` is the response, and the others revisit it.  ``pages``
     needs ``page_id``, ``url`` and ``html``; a null html is an empty payload.
-    Rows without an id have no name to be referred to by and are left out.
+    Rows without an id are responses under a generated name, and none refers to them.
     Repeated rows of one id are all written, as responses if one is.
 
     Only files in the returned table count: a task that is run again writes
     new ones, and those of the lost attempt are not listed.
     """
-    sized = pages.where("page_id is not null").select(
+    sized = pages.select(
         F.col("page_id").cast("long"), "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")).select(
         "*", F.sha1("payload").alias("sha1"), F.octet_length("payload").cast("long").alias("length"))
     first = written_copy(sized.where(F.col("length") >= least_bytes).groupBy("sha1", "length")
@@ -152,7 +153,7 @@ def parse_record(data: bytes) -> tuple | None:
     if fields.get("warc-type") not in ("response", "revisit"):
         return None
     http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(name.strip("<>").rsplit(":", 1)[-1]) if name else None
+    number = lambda name: int(name.strip("<>").rsplit(":", 1)[-1]) if name and name.startswith("<urn:page:") else None
     full, revisit = int(_headers(http).get("content-length", len(payload))), fields["warc-type"] == "revisit"
     return (number(fields["warc-record-id"]), fields["warc-type"], number(fields.get("warc-refers-to")), fields.get("warc-target-uri"),
             fields.get("warc-payload-digest", "").removeprefix("sha1:"), full, None if revisit else payload)
@@ -192,7 +193,7 @@ def _records(rows: list[tuple]) -> pa.RecordBatch:
 def read_archives(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Read the WARC files named in ``files`` (``file``, ``size``) under ``folder``, in ranges of 8 MB.
 
-    Returns the columns of ``RECORD``.  A revisit has no payload, but its
+    Returns the columns of ``RECORD``; ``page_id`` is null for pages written without one.  A revisit has no payload, but its
     digest and length are those of the payload that it refers to.
     """
     ranges = files.select("file", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(RANGE_BYTES).cast("long"))).alias("start"))

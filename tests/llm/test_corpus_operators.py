@@ -217,16 +217,17 @@ def test_archives_round_trip(spark, monkeypatch):
     rnd = random.Random(9)
     noise = "".join(chr(rnd.randrange(32, 0x2000)) for _ in range(60_000))
     pages = [(1, "http://a", "<p>é</p>"), (2, None, None), (3, "", ""), (4, "http://a\r\nX: y", "<p>é</p>"), (5, "u", noise), (6, "u", "\x1f\x8b\x08"),
-             *((k, "u", f"page {k % 30}") for k in range(10, 90)), (None, "u", "gone")]
+             *((k, "u", f"page {k % 30}") for k in range(10, 90)), (None, "u", "unnamed"), (None, "u", "page 3")]
     got = archives.archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
     by = defaultdict(list)
     for i, _, html in pages:
-        if i is not None:
-            by[(html or "").encode()].append(i)
-    want = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), max(ids) if i != max(ids) else None) for p, ids in by.items() for i in ids}
+        by[(html or "").encode()].append(i)
+    first = {p: max((i for i in ids if i is not None), default=None) for p, ids in by.items()}
+    want = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), None if i in (None, first[p]) else first[p]) for p, ids in by.items() for i in ids}
     assert {(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in got} == want and len(got) == len(want)
     assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in got)
     assert next(bytes(r.payload).decode() for r in got if r.page_id == 5) == noise
+    assert {bytes(r.payload) for r in got if r.page_id is None} == {b"unnamed", b"page 3"}
 
 
 def test_embeddings_equal_brute_force(spark, monkeypatch):
