@@ -7,12 +7,14 @@ a run can be looked into and continued after any of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readlag.llm import exact_duplicates, near_duplicates, packing, personal_data, toxicity
 from readlag.llm.queries import TOXICITY_CHAIN, quality_labels
-from readlag.session import fresh_folder
+from readlag.session import fresh_folder, written_copy
 from readlag.sources.tables import load_table
 
 
@@ -22,20 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, chain).where("p_toxic < 0.5").select(*docs.columns)
 
 
-def _keep(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those that ``groups`` drops; rows without an id stay."""
-    dropped = groups.where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str, pick: Callable[[Column], Column]) -> DataFrame:
+    """The row that ``pick`` takes from each group; rows are told apart by a number, as ids may be missing or repeated."""
+    rows = written_copy(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = find(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
+    order = F.struct(F.col("doc_id").isNull() if pick is F.min else F.col("doc_id").isNotNull(), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("group").agg(pick(order).alias("at")).select("at.row")
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text; the one with the largest id stays."""
-    return _keep(docs, exact_duplicates.exact_duplicate_groups(docs))
+    return _one_of_each(docs, exact_duplicates.exact_duplicate_groups, "keep_id", F.max)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 in 100 of its five-word shingles; the smallest id stays."""
-    return _keep(docs, near_duplicates.near_duplicate_groups(docs))
+    return _one_of_each(docs, near_duplicates.near_duplicate_groups, "component_id", F.min)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

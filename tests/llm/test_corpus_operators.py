@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from readlag.llm import (archives, byte_pairs, embeddings, exact_duplicates, language_model, near_duplicates, packing, personal_data,
                          repeated_passages, toxicity)
 from readlag.llm.components import connected_components
@@ -255,6 +256,15 @@ def test_embeddings_of_each_length_are_compared(spark):
     assert {(r.vec_id, r.component_id) for r in got if r.n_links} == {(102, 102), (200, 102), (4, 4), (300, 4)} and len(got) == len(rows)
 
 
+def test_pipeline_drops_copies_by_row(spark):
+    long = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(1, "same"), (2, "Same"), (None, "same"), (1, "only here"), (3, "twice"), (3, "twice"), (None, "no id"), (None, "no id"), (5, long), (4, long + " 1"), (None, long + " 2")]
+    docs = corpus_pipeline.drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, docs.collect())) == Counter([(2, "Same"), (1, "only here"), (3, "twice"), (None, "no id"), *rows[8:]])
+    docs = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter(map(tuple, docs.collect())) == Counter([(2, "Same"), (1, "only here"), (3, "twice"), (None, "no id"), (4, long + " 1")])
+
+
 def test_patterns_of_personal_data():
     spans = lambda t: {k: [t[a:b] for a, b in v] for k, v in personal_data.pattern_spans(t).items() if v}
     assert spans("é a.b+c@x-y.co.uk, @x.y a@b c@d.e@f.g") == {"email": ["a.b+c@x-y.co.uk", "c@d.e"]}
