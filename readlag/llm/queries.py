@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readlag.llm import (archives, byte_pairs, embeddings, exact_duplicates, language_model, near_duplicates, packing, personal_data,
-                         repeated_passages, toxicity)
+from readlag.llm import (archives, byte_pairs, embeddings, exact_duplicates, fill_in_middle, language_model, languages, lexical_search,
+                         near_duplicates, packing, personal_data, repeated_passages, toxicity)
 from readlag.sources.tables import load_table
 
 #: The chain's order: whether a text is of low quality helps to tell whether it is toxic.
@@ -88,3 +88,22 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is a repeat of 20 words or more, and a digest of the rest."""
     return repeated_passages.remove_repeated_passages(load_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language; a fifth of the documents is held out from learning."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = language_model.is_held_out("doc_id", of=5, part=0)
+    model = languages.fit_languages(docs.where(~held_out))
+    return languages.label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_with_moved_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document was cut, and digests of the arranged text and of the text restored from it."""
+    arranged = fill_in_middle.fill_in_middle(load_table(spark, data_dir, "documents"))
+    return fill_in_middle.restore_texts(arranged).drop("output", "restored")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.best_matches(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))

@@ -54,6 +54,12 @@ def utf8_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def recoded(column: pa.Array | pa.ChunkedArray, codes: np.ndarray) -> pa.Array:
+    """The texts with every byte b replaced by ``codes[b]``, to be split by other rules than white space."""
+    data, bounds = utf8_bytes(column)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(codes[data])])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; different values stay different."""
     x = x ^ (x >> np.uint64(32))
