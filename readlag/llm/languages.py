@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readlag.llm.wordhash import Run, mix, recoded, word_runs
@@ -33,6 +33,8 @@ PLACES, LEXICON_DOCUMENTS = 1 << 16, 5
 #: Words of a chunk of the chain.
 CHUNK = 32
 SEQUENCE_WORDS, BATCH_SEQUENCES, EPOCHS, RATE, PENALTY = 128, 64, 3, 0.2, 1e-6
+#: Hashed ids are compared with a share of so many draws.
+DRAWS = 1 << 52
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -189,14 +191,16 @@ def _spliced(texts: list[tuple[bytes, int]], seed: int) -> Iterator[tuple[pa.Arr
 
 
 def fit_languages(docs: DataFrame, sample_documents: int = 300, seed: int = 0) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``sample_documents`` documents per language, chosen by a hash of ``doc_id``.
+    """Learn from the ``text`` and ``lang`` of about ``sample_documents`` documents per language, chosen by a hash of ``doc_id``.
 
-    Rows without an id, a text or a language are not used.  The sample is all that reaches the driver.
+    Rows without an id, a text or a language are not used, and an id is used
+    once per language.  The sample is all that reaches the driver.
     """
     usable = docs.where("doc_id is not null and text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_documents)
-    rows = usable.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "lang", F.lower("text").alias("text")).toArrow()
+    shares = {r["lang"]: min(1.0, sample_documents / r["count"]) for r in usable.groupBy("lang").count().collect()}
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")] if shares else F.lit(0.0)
+    rows = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(DRAWS)) < share * DRAWS).dropDuplicates(["doc_id", "lang"])
+            .select("doc_id", "lang", F.lower("text").alias("text")).toArrow())
     rows = rows.sort_by([("doc_id", "ascending"), ("lang", "ascending"), ("text", "ascending")])
     languages = sorted(set(rows["lang"].to_pylist()))
     texts = recoded(rows["text"], LETTER_BYTES)
