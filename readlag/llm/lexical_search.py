@@ -34,6 +34,8 @@ TERM_BYTES = np.where([chr(b).isalnum() or b > 0x7F for b in range(256)], ASCII_
 BLOCK_ITEMS, BLOCK_TERMS = 1 << 10, 1 << 16
 #: Documents and terms in them that a tree holds, and documents in a leaf.
 TREE_ROWS, TREE_TERMS, LEAF_ROWS = 1 << 14, 1 << 21, 1 << 7
+#: Documents that a task searches.
+TASK_ROWS = 1 << 12
 #: Allowance for rounding errors, far above those of sums in double precision.
 SLACK = 1e-9
 
@@ -250,7 +252,8 @@ def _search_block(docs: DataFrame, block: Block, most: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([k] * n, pa.int32()), pa.array([item_id] * n, pa.int64()),
                                               pa.array(own.ids, mask=own.missing), pa.array(own.scores)], ["item", "item_id", "doc_id", "score"])
 
-    matches = found.where("size(terms) > 0").mapInArrow(search, "item int, item_id long, doc_id long, score long")
+    # The table of found terms is small beside the texts, so it would be read by few tasks.
+    matches = found.where("size(terms) > 0").repartition(documents // TASK_ROWS + 1).mapInArrow(search, "item int, item_id long, doc_id long, score long")
     order = Window.partitionBy("item").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("item_id", "rank", "doc_id", "score")
 
