@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from readlag.operators import catalog as cat
 from readlag.operators import features as feat
+from readlag.operators import histories
 from readlag.operators import interactions as inter
 from readlag.operators import similarity as sim
 from readlag.operators import text, tfidf
 from readlag.operators import vectors as vec
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
-from readlag.plans.interaction_queries import LABEL_ROWS_SQL, SPLIT_INTERACTIONS_SQL
+from readlag.plans.interaction_queries import LABEL_ROWS_SQL, PENDING_RECORDS_SQL, SPLIT_INTERACTIONS_SQL
 from readlag.plans.pipeline import Pipeline
 from readlag.plans.text_queries import (ENCODED_SEQUENCES_SQL, NORMALIZED_DESCRIPTIONS_SQL,
                                         TFIDF_VECTORS_SQL, WHITESPACE_TOKENS_SQL)
@@ -27,11 +28,19 @@ DENSE_FEATURES = [c if c != "tfidf_similarity" else "dense_similarity" for c in
 
 def history_similarity_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     p = Pipeline(spark, base_dir)
-    rows = sim.history_similarity_sparse(p.labels, p.vectors, "tfidf_similarity")
+    rows = sim.history_similarity_sparse(p.labels, p.packed_vectors, "tfidf_similarity")
     return rows.select("review_id", "user_id", "book_id", "split", "tfidf_similarity",
                        "sim_excluding_self")
 
 
+def features_known_at_shelving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each reader's earlier waits told about a book when it was shelved, for models judged as they would be used."""
+    p = Pipeline(spark, base_dir)
+    rows = sim.known_at_shelving(p.labels, p.packed_vectors)
+    return rows.select("review_id", "user_id", "book_id", "split", "date_added", F.col("time_to_start_seconds").cast("double"),
+                       "n_prior", "prior_mean_delay_seconds", "prior_similarity")
+
+
 def history_similarity_dense(spark: SparkSession, base_dir: str) -> DataFrame:
     p = Pipeline(spark, base_dir)
     rows = sim.history_similarity_dense(p.labels, p.pooled, vec.VECTOR_DIM, "dense_similarity")
@@ -54,7 +63,7 @@ def build_feature_stages(spark: SparkSession, base_dir: str, root: str,
                    partition_by=["split"])
     docs = catalog.select("book_id", "description")
     terms = stage("terms", lambda: tfidf.fit_terms(docs, p.stop_words))
-    vectors = stage("vectors", lambda: tfidf.tfidf_vectors(docs, terms, p.stop_words))
+    vectors = stage("vectors", lambda: histories.pack_vectors(tfidf.tfidf_vectors(docs, terms, p.stop_words)))
     features = stage("features", lambda: feat.tfidf_feature_table(splits, catalog, vectors),
                      partition_by=["split"])
     return features.select(*TFIDF_FEATURES)
@@ -211,6 +220,40 @@ TFIDF_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_TFIDF_PAIR_COSINES_SQL,
 DENSE_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_DENSE_PAIR_COSINES_SQL, "dense_similarity")
 
 
+FEATURES_KNOWN_AT_SHELVING_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER () AS n FROM ({LABEL_ROWS_SQL}) rows),
+prior AS (SELECT x.n, y.book_id, y.time_to_start_seconds AS delay
+          FROM l x JOIN l y ON y.user_id = x.user_id AND y.started_at < x.date_added),
+counts AS (SELECT n, count(*) AS n_prior, avg(delay) AS mean_delay FROM prior GROUP BY n),
+pairs AS ({_TFIDF_PAIR_COSINES_SQL}),
+sims AS (SELECT h.n, sum(coalesce(p.cosine, 0)) / count(*) AS similarity
+         FROM (SELECT DISTINCT n, book_id FROM prior) h JOIN l ON l.n = h.n
+         LEFT JOIN pairs p ON p.b = l.book_id AND p.h = h.book_id GROUP BY h.n)
+SELECT l.review_id, l.user_id, l.book_id, l.split, l.date_added, l.time_to_start_seconds,
+       coalesce(c.n_prior, 0) AS n_prior, c.mean_delay AS prior_mean_delay_seconds,
+       coalesce(s.similarity, 0) AS prior_similarity
+FROM l LEFT JOIN counts c ON c.n = l.n LEFT JOIN sims s ON s.n = l.n
+"""
+
+
+PENDING_FEATURES_SQL = f"""
+WITH l AS ({LABEL_ROWS_SQL}),
+rows AS (
+  SELECT p.review_id, p.user_id, p.book_id, p.date_added, CAST(c.num_pages AS DOUBLE) AS num_pages,
+         CASE c.language_code WHEN 'eng' THEN 0.0 WHEN 'en-US' THEN 1.0 WHEN 'en-GB' THEN 2.0 END AS language_code,
+         (SELECT avg(l.time_to_start_seconds) FROM l WHERE l.user_id = p.user_id) AS user_avg_time_to_start
+  FROM ({PENDING_RECORDS_SQL}) p JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = p.book_id),
+pairs AS ({_TFIDF_PAIR_COSINES_SQL}),
+sims AS (SELECT r.review_id, sum(coalesce(x.cosine, 0)) / count(*) AS similarity
+         FROM rows r JOIN (SELECT DISTINCT user_id, book_id FROM l) h ON h.user_id = r.user_id AND h.book_id <> r.book_id
+         LEFT JOIN pairs x ON x.b = r.book_id AND x.h = h.book_id GROUP BY r.review_id)
+SELECT r.review_id, r.user_id, r.book_id, r.date_added, r.language_code, r.num_pages,
+       coalesce(s.similarity, 0) AS tfidf_similarity, r.user_avg_time_to_start
+FROM rows r LEFT JOIN sims s ON s.review_id = r.review_id
+WHERE r.language_code IS NOT NULL AND r.num_pages IS NOT NULL AND r.user_avg_time_to_start IS NOT NULL
+"""
+
+
 def _feature_table_sql(history_similarity: str, name: str) -> str:
     return f"""
 WITH labels AS ({LABEL_ROWS_SQL}),

@@ -295,6 +295,15 @@ SELECT review_id, user_id, book_id, date_added, read_at, started_at, date_update
 WHERE rank = 1
 """
 
+PENDING_RECORDS_SQL = f"""
+SELECT * FROM (
+  SELECT review_id, user_id, {_event_time_sql('date_added')} AS date_added,
+         CASE WHEN regexp_full_match(book_id, '[0-9]+') THEN try_cast(book_id AS BIGINT) END AS book_id
+  FROM ({LATEST_VERSIONS_SQL}) v
+  WHERE coalesce(started_at, '') = '' AND coalesce(read_at, '') = '') p
+WHERE book_id IS NOT NULL AND date_added IS NOT NULL
+"""
+
 YEAR_BAND_DAYS_SQL = f"""
 SELECT (epoch(started_at) - epoch(date_added)) / 86400.0 AS days
 FROM ({CATALOG_INTERACTIONS_SQL}) r

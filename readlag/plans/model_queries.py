@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readlag.operators import features as feat
 from readlag.operators import inference
 from readlag.operators import models as mdl
 from readlag.operators import vectors as vec
+from readlag.operators.frames import union_parts
+from readlag.operators.interactions import latest_versions
+from readlag.operators.similarity import known_at_shelving
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
 from readlag.plans.feature_queries import TFIDF_FEATURE_TABLE_SQL
 from readlag.plans.interaction_queries import LABEL_ROWS_SQL
@@ -92,6 +97,50 @@ def feature_ablation_report(spark: SparkSession, base_dir: str,
     return out
 
 
+#: Features without the row's own label and book, and features from earlier waits only.
+OWN_FREE_FEATURES = ["language_code", "num_pages", "sim_excluding_self", "user_avg_excluding_self"]
+LEAK_VARIANTS = {"own_label": FOREST_FEATURES,
+                 "no_own_label": ["language_code", "num_pages", "tfidf_similarity", "user_avg_excluding_self"],
+                 "past_only": ["language_code", "num_pages", "prior_similarity", "prior_mean_delay_seconds"]}
+
+
+def leak_free_forest_report(spark: SparkSession, base_dir: str, settings: mdl.ForestSettings | None = None) -> DataFrame:
+    """How much of the forest's success comes from features that contain the answer.
+
+    Compares, on the same rows, the user mean with and without the row's own
+    label, and features from waits that had ended when the book was shelved.
+    """
+    p = Pipeline(spark, base_dir)
+    past = known_at_shelving(p.labels, p.packed_vectors)
+    features = written_copy(feat.tfidf_feature_table(past, p.catalog, p.packed_vectors, "user_avg_excluding_self", "n_prior",
+                                                     "prior_mean_delay_seconds", "prior_similarity").where("n_prior > 0"), "past-features")
+    base = mdl.mean_baseline(features).select("split", F.col("mae_days").alias("baseline_mae_days"), F.col("rmse_days").alias("baseline_rmse_days"))
+    found = [mdl.forest_errors(features, columns, settings=settings)[2].withColumn("variant", F.lit(name)) for name, columns in LEAK_VARIANTS.items()]
+    return union_parts(*found).join(base, "split").select("variant", "split", F.col("n").cast("bigint"), "mae_days", "rmse_days",
+                                                          "baseline_mae_days", "baseline_rmse_days")
+
+
+def pending_start_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           settings: mdl.ForestSettings | None = None) -> DataFrame:
+    """How long readers will wait before they start the books they have shelved but not begun.
+
+    The forest is trained without the row's own label and book, which a
+    pending record doesn't have, saved under ``out_dir`` and loaded again to
+    score; the forecasts are written beside it.
+    """
+    p, out_dir = Pipeline(spark, base_dir), out_dir or fresh_folder(spark, "pending_forecast")
+    rows = written_copy(feat.tfidf_feature_table(p.splits, p.catalog, p.packed_vectors, "sim_excluding_self", "user_avg_excluding_self")
+                        .where("split = 'train'").dropna(subset=OWN_FREE_FEATURES), "own-free-features")
+    named = {"sim_excluding_self": "tfidf_similarity", "user_avg_excluding_self": "user_avg_time_to_start"}
+    train = rows.select(LABEL, *(F.col(c).alias(named.get(c, c)) for c in OWN_FREE_FEATURES))
+    mdl.fit_forest(train, FOREST_FEATURES, settings=settings).write().overwrite().save(f"{out_dir}/model")
+    pending = feat.pending_features(feat.pending_records(latest_versions(p.raw_interactions)), p.labels, p.catalog, p.packed_vectors)
+    scored = PipelineModel.load(f"{out_dir}/model").transform(pending)
+    scored.select("review_id", "user_id", "book_id", "date_added", *FOREST_FEATURES, (F.col("prediction") / mdl.DAY).alias("predicted_delay_days")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/forecasts")
+    return spark.read.parquet(f"{out_dir}/forecasts")
+
+
 def _fit_text_model(p: Pipeline, epochs: int, seed: int):
     examples = cut_lineage(p.text_examples)
     train = examples.filter(F.col("split") == "train")

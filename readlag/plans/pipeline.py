@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from readlag.operators import catalog as cat
 from readlag.operators import features as feat
+from readlag.operators import histories
 from readlag.operators import interactions as inter
 from readlag.operators import sequences as seq
 from readlag.operators import text
@@ -114,6 +115,11 @@ class Pipeline:
         return written_copy(tfidf.tfidf_vectors(self.documents, self.terms, self.stop_words),
                             "tfidf_vectors")
 
+    @cached_property
+    def packed_vectors(self) -> DataFrame:
+        """The TF-IDF vectors with one row per book."""
+        return written_copy(histories.pack_vectors(self.vectors), "packed_vectors")
+
     @cached_property
     def terms_all_words(self) -> DataFrame:
         """Term table with stop words kept (search and the similarity study)."""
@@ -140,7 +146,7 @@ class Pipeline:
     # model tables
     @cached_property
     def tfidf_features(self) -> DataFrame:
-        return feat.tfidf_feature_table(self.splits, self.catalog, self.vectors)
+        return feat.tfidf_feature_table(self.splits, self.catalog, self.packed_vectors)
 
     @cached_property
     def dense_features(self) -> DataFrame:

@@ -12,6 +12,7 @@ CASES = [
     (tq.parse_word_vectors, fq.WORD_VECTORS_SQL),
     (tq.pooled_book_vectors, fq.POOLED_VECTORS_SQL),
     (fq.history_similarity_tfidf, fq.TFIDF_HISTORY_SIMILARITY_SQL),
+    (fq.features_known_at_shelving, fq.FEATURES_KNOWN_AT_SHELVING_SQL),
     (fq.history_similarity_dense, fq.DENSE_HISTORY_SIMILARITY_SQL),
     (fq.tfidf_feature_table, fq.TFIDF_FEATURE_TABLE_SQL),
     (fq.embedding_feature_table, fq.DENSE_FEATURE_TABLE_SQL),
