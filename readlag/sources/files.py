@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from readlag.sources import ranges
+
 NULL_MARKER = "\\N"
 
 _CSV_WRITE = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true",
@@ -34,8 +36,15 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str,
                    columns: list[str] | None = None) -> DataFrame:
-    """Read headed CSV by explicit schema, optionally keeping only ``columns``."""
-    df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    """Read headed CSV by explicit schema, optionally keeping only ``columns``.
+
+    Files larger than what one task reads are divided among tasks, whatever line breaks their fields contain.
+    """
+    if ranges.has_large_files(spark, path):
+        records = ranges.read_records(spark, path, ranges.CSV).where("not leads and record <> ''")
+        df = records.select(F.from_csv("record", _ddl(schema), _CSV_READ).alias("r")).select("r.*")
+    else:
+        df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
     df = df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), r"^\\(\\+N)$", "$1") for c, kind in df.dtypes if kind == "string"})
     return df.select(*columns) if columns else df
 
@@ -52,8 +61,15 @@ def read_json_text(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Records stored as top-level JSON arrays (one array per file, any layout).
+    """Objects stored as top-level JSON arrays (one array per file, any layout).
 
-    Each file is parsed by one task, so large dumps should be many files.
+    Files larger than what one task reads are divided among tasks.
     """
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+    if not ranges.has_large_files(spark, path):
+        return spark.read.schema(schema).option("multiLine", "true").json(path)
+    objects = ranges.read_records(spark, path, ranges.JSON).select(F.regexp_replace("record", r"^[\s,\[\x{FEFF}]+", "").alias("record"))
+    return objects.select(F.from_json(F.concat("record", F.lit("}")), _ddl(schema)).alias("r")).select("r.*")
+
+
+def _ddl(schema: T.StructType | str) -> str:
+    return schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
