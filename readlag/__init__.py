@@ -8,4 +8,4 @@ book.  Every operator is a plain function from DataFrames to a DataFrame,
 so jobs compose with ``DataFrame.transform`` and let Catalyst plan them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

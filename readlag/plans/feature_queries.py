@@ -69,23 +69,14 @@ def build_feature_stages(spark: SparkSession, base_dir: str, root: str,
     return features.select(*TFIDF_FEATURES)
 
 
-def tfidf_feature_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+def tfidf_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model table; written partitioned by split and reused if already complete."""
-    root = root or fresh_folder(spark, "tfidf_features")
-    return materialize_stage(spark, f"{root}/features",
-                             lambda: Pipeline(spark, base_dir).tfidf_features,
-                             partition_by=["split"]).select(*TFIDF_FEATURES)
+    return Pipeline(spark, base_dir).tfidf_features.select(*TFIDF_FEATURES)
 
 
-def embedding_feature_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """The model table with dense similarity; book vectors written once and reused."""
-    p = Pipeline(spark, base_dir)
-    root = root or fresh_folder(spark, "dense_features")
-    pooled = materialize_stage(spark, f"{root}/book_vectors", lambda: p.pooled)
-    return materialize_stage(
-        spark, f"{root}/features",
-        lambda: feat.dense_feature_table(p.splits, p.catalog, pooled, vec.VECTOR_DIM),
-        partition_by=["split"]).select(*DENSE_FEATURES)
+def embedding_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table with dense similarity; it and the book vectors are written once and reused."""
+    return Pipeline(spark, base_dir).dense_features.select(*DENSE_FEATURES)
 
 
 SEQUENCE_COLUMNS = ["review_id", "user_id", "book_id", "split", "time_to_start_seconds",
@@ -94,15 +85,13 @@ SEQUENCE_COLUMNS = ["review_id", "user_id", "book_id", "split", "time_to_start_s
 
 
 def sequence_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The text-model table, written partitioned by split."""
-    out = fresh_folder(spark, "sequence_table")
-    Pipeline(spark, base_dir).sequence_rows.write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select(*SEQUENCE_COLUMNS)
+    """The text-model table, written partitioned by split and reused if already complete."""
+    return Pipeline(spark, base_dir).sequence_rows.select(*SEQUENCE_COLUMNS)
 
 
 def resume_feature_build(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Run (or resume) the staged feature build; completed stages are reused."""
-    return build_feature_stages(spark, base_dir, root or fresh_folder(spark, "feature_build"))
+    return build_feature_stages(spark, base_dir, root or f"{Pipeline(spark, base_dir).folder}/feature_build")
 
 
 def prepare_model_splits(spark: SparkSession, base_dir: str, out_dir: str) -> dict:

@@ -29,7 +29,7 @@ ABLATIONS = [("all", None), ("no_similarity", "tfidf_similarity"),
 
 
 def mean_baseline_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mdl.mean_baseline(Pipeline(spark, base_dir).tfidf_features.cache())
+    return mdl.mean_baseline(Pipeline(spark, base_dir).tfidf_features)
 
 
 def blended_error(spark: SparkSession, base_dir: str, alpha: float = 0.5) -> DataFrame:
@@ -42,7 +42,7 @@ BATCH_EXTRA_ORDER = ["_date_added", "_read_at", "_started_at", LABEL]
 
 def _batch_input(p: Pipeline, split: str) -> DataFrame:
     """Sequence-table rows of one split with the source row's dates as sortable text."""
-    rows = p.sequence_rows_with_dates.filter(F.col("split") == split)
+    rows = p.sequence_rows.filter(F.col("split") == split)
     return rows.select(*rows.columns, *[F.col(c).cast("string").alias(f"_{c}")
                                         for c in ("date_added", "read_at", "started_at")])
 
@@ -58,8 +58,7 @@ def training_batches(spark: SparkSession, base_dir: str, split: str = "test", si
 def batch_mean_rmse(spark: SparkSession, base_dir: str, size: int = 7000) -> DataFrame:
     """Per-batch RMSE of the constant guess, weighted by batch size, beside the true RMSE."""
     p = Pipeline(spark, base_dir)
-    seq = p.sequence_rows.cache()
-    mean = seq.filter(F.col("split") == "train").agg(F.avg(LABEL)).collect()[0][0]
+    mean = p.sequence_rows.filter(F.col("split") == "train").agg(F.avg(LABEL)).collect()[0][0]
     rows = _batch_input(p, "test")
     batched = mdl.assign_batches(rows, size, "ordered", extra_order=BATCH_EXTRA_ORDER)
     scored = batched.withColumn("prediction", F.lit(mean).cast("double"))
@@ -70,7 +69,7 @@ def forest_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None =
                        settings: mdl.ForestSettings | None = None) -> DataFrame:
     """Forest errors per held-out split beside the constant guess; saves model and predictions."""
     out_dir = out_dir or fresh_folder(spark, "forest")
-    features = Pipeline(spark, base_dir).tfidf_features.cache()
+    features = Pipeline(spark, base_dir).tfidf_features
     model, predictions, metrics = mdl.forest_errors(features, FOREST_FEATURES, settings=settings)
     model.write().overwrite().save(f"{out_dir}/model")
     predictions.select("review_id", "user_id", "book_id", "split", LABEL, "prediction") \
@@ -86,7 +85,7 @@ def forest_delay_model(spark: SparkSession, base_dir: str, out_dir: str | None =
 def feature_ablation_report(spark: SparkSession, base_dir: str,
                             settings: mdl.ForestSettings | None = None) -> DataFrame:
     """Validation error of the forest with all features and without each group."""
-    features = Pipeline(spark, base_dir).tfidf_features.cache()
+    features = Pipeline(spark, base_dir).tfidf_features
     out = None
     for variant, dropped in ABLATIONS:
         cols = [c for c in FOREST_FEATURES if c != dropped]
@@ -177,7 +176,7 @@ def score_sequences(spark: SparkSession, base_dir: str, make_model=None) -> Data
     id is fitted with Spark and applied.
     """
     p = Pipeline(spark, base_dir)
-    rows = written_copy(p.sequence_rows, "sequence_rows")
+    rows = p.sequence_rows
     if make_model is None:
         make_model = _bag_of_ids_model(rows)
     scored = inference.score_sequences(p.sequences, make_model)
@@ -202,8 +201,8 @@ def model_comparison_table(spark: SparkSession, base_dir: str, out_dir: str | No
                            settings: mdl.ForestSettings | None = None) -> DataFrame:
     """MAE and RMSE per model and held-out split, written as one table."""
     p = Pipeline(spark, base_dir)
-    tfidf_features = p.tfidf_features.cache()
-    dense_features = p.dense_features.cache()
+    tfidf_features = p.tfidf_features
+    dense_features = p.dense_features
     base = mdl.mean_baseline(tfidf_features).select(
         F.lit("baseline").alias("model"), "split", "n", "mae_days", "rmse_days")
     _, _, m1 = mdl.forest_errors(tfidf_features, FOREST_FEATURES, settings=settings)

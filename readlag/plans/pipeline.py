@@ -2,15 +2,15 @@
 
 Each property is a DataFrame built from the input tables with the library's
 operators.  The stages that many jobs read (the cleaned catalog, the split
-interactions, the normalised catalog and the TF-IDF vectors) are written
-once as Parquet under the session's shared checkpoint folder on first use, so a job that
-reads them several times scans and parses the raw dumps once, and its plan
-starts from that copy instead of the whole lineage.  Everything else stays
-lazy until a job runs an action.
+interactions, the normalised catalog, the vectors and the model tables) are written
+once as Parquet under the shared folder and reused by every later job, as long
+as the input files stay the same.  Everything else stays lazy until a job
+runs an action.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,10 @@ from readlag.operators import sequences as seq
 from readlag.operators import text
 from readlag.operators import tfidf
 from readlag.operators import vectors as vec
-from readlag.session import written_copy
+from readlag.session import path_exists
 from readlag.sources import ingest
-from readlag.sources.tables import Tables
+from readlag.sources.stages import materialize_stage, stage_folder
+from readlag.sources.tables import TABLES, Tables, table_path
 
 
 class Pipeline:
@@ -37,6 +38,16 @@ class Pipeline:
         self.base_dir = base_dir
         self.tables = Tables(spark, base_dir)
 
+    @cached_property
+    def folder(self) -> str:
+        """Where the stages over the current input files lie."""
+        inputs = [table_path(self.base_dir, name) for name in TABLES]
+        return stage_folder(self.spark, "tables", [path for path in inputs if path_exists(self.spark, path)])
+
+    def stage(self, name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+        """A derived table that is written on first use."""
+        return materialize_stage(self.spark, f"{self.folder}/{name}", build, partition_by=list(partition_by))
+
     # inputs
     @cached_property
     def raw_interactions(self) -> DataFrame:
@@ -73,7 +84,7 @@ class Pipeline:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return written_copy(cat.clean_catalog(self.books_lenient), "catalog")
+        return self.stage("catalog", lambda: cat.clean_catalog(self.books_lenient))
 
     @cached_property
     def restricted(self) -> DataFrame:
@@ -81,7 +92,7 @@ class Pipeline:
 
     @cached_property
     def splits(self) -> DataFrame:
-        return written_copy(inter.split_by_user(self.restricted), "splits")
+        return self.stage("splits", lambda: inter.split_by_user(self.restricted))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -90,8 +101,7 @@ class Pipeline:
     # text
     @cached_property
     def normalized(self) -> DataFrame:
-        return written_copy(text.normalize_descriptions(self.catalog, self.lexicon, self.stop_words),
-                            "normalized")
+        return self.stage("normalized", lambda: text.normalize_descriptions(self.catalog, self.lexicon, self.stop_words))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
@@ -112,13 +122,12 @@ class Pipeline:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return written_copy(tfidf.tfidf_vectors(self.documents, self.terms, self.stop_words),
-                            "tfidf_vectors")
+        return self.stage("tfidf_vectors", lambda: tfidf.tfidf_vectors(self.documents, self.terms, self.stop_words))
 
     @cached_property
     def packed_vectors(self) -> DataFrame:
         """The TF-IDF vectors with one row per book."""
-        return written_copy(histories.pack_vectors(self.vectors), "packed_vectors")
+        return self.stage("packed_vectors", lambda: histories.pack_vectors(self.vectors))
 
     @cached_property
     def terms_all_words(self) -> DataFrame:
@@ -127,8 +136,7 @@ class Pipeline:
 
     @cached_property
     def vectors_all_words(self) -> DataFrame:
-        return written_copy(tfidf.tfidf_vectors(self.documents, self.terms_all_words, None),
-                            "tfidf_vectors_all_words")
+        return self.stage("tfidf_vectors_all_words", lambda: tfidf.tfidf_vectors(self.documents, self.terms_all_words, None))
 
     # word vectors
     @cached_property
@@ -141,25 +149,21 @@ class Pipeline:
 
     @cached_property
     def pooled(self) -> DataFrame:
-        return vec.pooled_vectors(self.normalized, self.word_vectors)
+        return self.stage("book_vectors", lambda: vec.pooled_vectors(self.normalized, self.word_vectors))
 
     # model tables
     @cached_property
     def tfidf_features(self) -> DataFrame:
-        return feat.tfidf_feature_table(self.splits, self.catalog, self.packed_vectors)
+        return self.stage("tfidf_features", lambda: feat.tfidf_feature_table(self.splits, self.catalog, self.packed_vectors), "split")
 
     @cached_property
     def dense_features(self) -> DataFrame:
-        return feat.dense_feature_table(self.splits, self.catalog, self.pooled, vec.VECTOR_DIM)
+        return self.stage("dense_features", lambda: feat.dense_feature_table(self.splits, self.catalog, self.pooled, vec.VECTOR_DIM), "split")
 
     @cached_property
     def sequence_rows(self) -> DataFrame:
-        return feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences)
-
-    @cached_property
-    def sequence_rows_with_dates(self) -> DataFrame:
-        return feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences,
-                                   keep_dates=True)
+        """The text-model table, with the dates that order its rows into batches."""
+        return self.stage("sequence_rows", lambda: feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences, keep_dates=True), "split")
 
     @cached_property
     def text_examples(self) -> DataFrame:
