@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from readlag.functions.isbn import isbn10_valid, isbn13_valid
 from readlag.functions.values import (ENGLISH_CODES, is_ascii_digits, is_english,
                                       parse_number, parse_page_count, repair_book_id)
+from readlag.session import written_copy
 
 # Description length, in code points, that passes the description check.
 DESCRIPTION_MIN_CHARS = 100
@@ -119,11 +120,11 @@ def clean_catalog_parts(lenient: DataFrame, observe: bool = False) -> CleanCatal
     if observe:
         guard = Observation("catalog_guard")
         kept = kept.observe(guard, F.count_if(F.col("validity_score") == 0).alias("kept_score_zero"))
-    record = F.struct(*[F.col(c) for c in CATALOG_COLUMNS[1:]])
-    grouped = kept.groupBy("book_id").agg(F.min(record).alias("lo"), F.max(record).alias("hi"))
-    books = grouped.filter(F.col("lo") == F.col("hi")).select("book_id", "lo.*")
-    quarantined = grouped.filter(F.col("lo") != F.col("hi")).select(
-        "book_id", F.lit("conflicting records").alias("reason"))
+    # Repeats collapse by hashing whole records; comparing records of an id would sort them all.
+    distinct = written_copy(kept.select(*CATALOG_COLUMNS).distinct(), "catalog-records")
+    conflicting = distinct.groupBy("book_id").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    books = distinct.join(conflicting, "book_id", "left_anti")
+    quarantined = conflicting.select("book_id", F.lit("conflicting records").alias("reason"))
     return CleanCatalog(books, quarantined, funnel, guard)
 
 

@@ -27,6 +27,12 @@ def labelled_catalog_rows(splits: DataFrame, catalog: DataFrame) -> DataFrame:
                        F.col("num_pages").alias("_pages")), "book_id")
 
 
+def model_labels(splits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``split`` and label of the rows that the model tables keep."""
+    usable = encode_language("_lang").isNotNull() & F.col("_pages").isNotNull()
+    return labelled_catalog_rows(splits, catalog).where(usable).select("split", F.col(LABEL).cast("double").alias(LABEL))
+
+
 def _finish(df: DataFrame, similarity: str, *more: str) -> DataFrame:
     out = df.select(*KEY_COLUMNS, F.col(LABEL).cast("double").alias(LABEL),
                     encode_language("_lang").alias("language_code"),

@@ -183,12 +183,17 @@ def _version_key() -> F.Column:
                     F.col("book_id"), F.col("date_updated"))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per ``review_id``: its latest version, all columns as text."""
+def latest_versions(raw: DataFrame, replaced: str | None = None) -> DataFrame:
+    """One row per ``review_id``: its latest version, all columns as text.
+
+    With ``replaced``, a column of that name tells whether there was another version.
+    """
     rec = F.struct(*[F.col(c) for c in RAW_COLUMNS[1:]])
+    version = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\\N")) for c in RAW_COLUMNS[1:]])
+    others = [(F.min(version) != F.max(version)).alias(replaced)] if replaced else []
     return (raw.groupBy("review_id")
-            .agg(F.max(F.struct(_version_key().alias("k"), rec.alias("r"))).alias("m"))
-            .select("review_id", "m.r.*"))
+            .agg(F.max(F.struct(_version_key().alias("k"), rec.alias("r"))).alias("m"), *others)
+            .select("review_id", "m.r.*", *([replaced] if replaced else [])))
 
 
 @dataclass

@@ -34,6 +34,12 @@ def error_metrics(df: DataFrame, label: str, prediction: str, by: list[str],
                                F.sqrt(F.avg(e * e)).alias("rmse_days"))
 
 
+def every_split(metrics: DataFrame, splits: tuple[str, ...]) -> DataFrame:
+    """``metrics`` with a row for each of ``splits``; one without rows has ``n`` = 0 and null errors."""
+    frame = metrics.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    return frame.join(metrics, "split", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+
+
 def train_mean(features: DataFrame, label: str = "time_to_start_seconds") -> float | None:
     return features.filter(F.col("split") == "train").agg(F.avg(label)).collect()[0][0]
 
@@ -41,15 +47,11 @@ def train_mean(features: DataFrame, label: str = "time_to_start_seconds") -> flo
 def mean_baseline(features: DataFrame, label: str = "time_to_start_seconds",
                   splits: tuple[str, ...] = HELD_OUT) -> DataFrame:
     """Predict the mean training label for each held-out row."""
-    spark = features.sparkSession
     mean = train_mean(features, label)
     held = features.filter(F.col("split").isin(list(splits)))
     scored = held.withColumn("prediction", F.lit(mean).cast("double"))
-    metrics = error_metrics(scored, label, "prediction", ["split"])
-    frame = spark.createDataFrame([(s,) for s in splits], "split string")
-    return (frame.join(metrics, "split", "left").select(
-        "split", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.lit(mean).cast("double").alias("train_mean_seconds"), "mae_days", "rmse_days"))
+    metrics = every_split(error_metrics(scored, label, "prediction", ["split"]), splits)
+    return metrics.select("split", "n", F.lit(mean).cast("double").alias("train_mean_seconds"), "mae_days", "rmse_days")
 
 
 def blended(mae: F.Column, rmse: F.Column, alpha: float = 0.5) -> F.Column:
@@ -88,10 +90,7 @@ def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str
     model = fit_forest(train, features, label, settings)
     held = features_df.filter(F.col("split").isin(list(splits)))
     predictions = model.transform(held).drop("features")
-    found = error_metrics(predictions, label, "prediction", ["split"])
-    frame = features_df.sparkSession.createDataFrame([(s,) for s in splits], "split string")
-    metrics = frame.join(found, "split", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return model, predictions, metrics
+    return model, predictions, every_split(error_metrics(predictions, label, "prediction", ["split"]), splits)
 
 
 # --- batches ---------------------------------------------------------------
@@ -145,40 +144,32 @@ def _dot(x: str, w: np.ndarray, b: float) -> F.Column:
 
 def _partial_gradient(w: np.ndarray, b: float):
     """Per-partition sums for one epoch: rows, squared error, and the gradient
-    parts of RMSE (sum of e * x) and MAE (sum of sign(e) * x), intercept last."""
-    dim = len(w)
+    parts of RMSE (sum of e * x) and MAE (sum of sign(e) * x), intercepts last."""
 
     def run(batches):
-        n, sse = 0, 0.0
-        g = np.zeros(dim + 1)
-        a = np.zeros(dim + 1)
+        sums = np.zeros(4 + 2 * len(w))
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            e = x @ w + b - y
-            s = np.sign(e)
-            n += len(y)
-            sse += float(e @ e)
-            g[:dim] += x.T @ e
-            g[dim] += e.sum()
-            a[:dim] += x.T @ s
-            a[dim] += s.sum()
-        yield pd.DataFrame({"n": [n], "sse": [sse], "g": [g.tolist()], "a": [a.tolist()]})
+            if len(pdf):
+                x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
+                e = x @ np.append(w, b) - pdf["y"].to_numpy(dtype=float)
+                sums += np.concatenate([[len(e), e @ e], e @ x, np.sign(e) @ x])
+        yield pd.DataFrame([sums], columns=_sum_names(len(w)))
 
     return run
 
 
+def _sum_names(dim: int) -> list[str]:
+    return ["n", "sse", *(f"{part}{i}" for part in "ga" for i in range(dim + 1))]
+
+
 def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int = 100,
                        alpha: float = 0.5, lr: float = 1.0, seed: int = 0,
                        keep_every: int = 10) -> LinearFit:
     """Minimise ``alpha * RMSE + (1 - alpha) * MAE`` of ``w . x + b`` by Adam.
 
     The training rows are checkpointed once; each epoch is one distributed job in
-    which every partition returns its partial sums (one small row per
-    partition, a fixed size whatever the data volume), which the driver adds
-    up before taking the Adam step.
+    which every partition returns its partial sums.  Executors add these up, so
+    one row reaches the driver, which takes the Adam step.
     """
     flat = cut_lineage(train.select(F.col(x).cast("array<double>").alias("x"),
                                     F.col(y).cast("double").alias("y")))
@@ -189,15 +180,13 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
     v = np.zeros(dim + 1)
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     history = [(0, w.copy(), b)]
-    schema = "n long, sse double, g array<double>, a array<double>"
+    names = _sum_names(dim)
+    schema, totals = ", ".join(f"{name} double" for name in names), [F.sum(name) for name in names]
     for epoch in range(1, epochs + 1):
-        parts = flat.mapInPandas(_partial_gradient(w, b), schema).collect()
-        n = sum(r["n"] for r in parts)
+        n, sse, *sums = flat.mapInPandas(_partial_gradient(w, b), schema).agg(*totals).first()
         if not n:
             break
-        sse = sum(r["sse"] for r in parts)
-        gsum = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
-        asum = np.sum([np.asarray(r["a"]) for r in parts], axis=0)
+        gsum, asum = np.split(np.array(sums), 2)
         rmse = math.sqrt(sse / n) or 1e-12
         grad = alpha * gsum / (n * rmse) + (1 - alpha) * asum / n
         m = beta1 * m + (1 - beta1) * grad

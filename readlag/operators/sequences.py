@@ -11,6 +11,8 @@ from readlag.operators.ordering import with_global_index
 PAD_WORD, PAD_ID = "", 0
 UNKNOWN_WORD, UNKNOWN_ID = "UNK", 1
 SEQUENCE_LENGTH = 200
+#: More than the tokens of any text.
+PLACES = 10**10
 
 
 def normalized_tokens(normalized: DataFrame) -> DataFrame:
@@ -30,9 +32,10 @@ def word_counts(normalized: DataFrame, min_count: int = 2) -> tuple[DataFrame, D
     Returns ``(counts, report)`` where ``report`` has the number of distinct
     words before and after pruning.
     """
+    # One number for book and position; Spark would sort all tokens to find the smallest struct.
+    place = F.col("book_id").cast("decimal(38,0)") * PLACES + F.col("pos")
     all_counts = (token_occurrences(normalized).groupBy("word")
-                  .agg(F.count(F.lit(1)).alias("count"),
-                       F.min(F.struct("book_id", "pos")).alias("first")))
+                  .agg(F.count(F.lit(1)).alias("count"), F.min(place.cast("decimal(38,0)")).alias("first")))
     kept = all_counts.filter(F.col("count") >= min_count)
     report = all_counts.agg(F.count(F.lit(1)).alias("distinct_words"),
                             F.count_if(F.col("count") >= min_count).alias("kept_words"))
@@ -46,9 +49,7 @@ def build_vocabulary(normalized: DataFrame, min_count: int = 2) -> DataFrame:
     position; the global order is computed bucket by bucket.
     """
     kept, _ = word_counts(normalized, min_count)
-    ordered = kept.select("word", "count", F.col("first.book_id").alias("_b"),
-                          F.col("first.pos").alias("_p"))
-    indexed = with_global_index(ordered, ["_b", "_p"], "word_id", start=2)
+    indexed = with_global_index(kept, ["first"], "word_id", start=2)
     spark = normalized.sparkSession
     reserved = spark.createDataFrame(
         [(PAD_WORD, None, PAD_ID), (UNKNOWN_WORD, None, UNKNOWN_ID)],

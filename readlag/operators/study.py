@@ -49,14 +49,15 @@ def capped_users(history: DataFrame, n: int = 1000) -> DataFrame:
 def anchor_similarity(history: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per user with a non-negative anchor delay: the anchor and its mean cosine
     to the user's rows for other books, repeats counted (null when none)."""
+    history = written_copy(history.select("review_id", "user_id", "book_id", "date_added", "read_at", "started_at"), "study-history")
     anchors = written_copy(earliest_read(history).filter(F.col("delay_days") >= 0), "anchors")
     others = (history.select("user_id", "book_id")
               .join(anchors.select("user_id", F.col("book_id").alias("_anchor")), "user_id")
               .filter(F.col("book_id") != F.col("_anchor")))
     per_book = others.groupBy("user_id", "book_id").agg(F.count(F.lit(1)).alias("c"))
     n_other = per_book.groupBy("user_id").agg(F.sum("c").alias("n_other"))
-    sums = (per_book.join(vectors, "book_id")
-            .groupBy("user_id", "term").agg(F.sum(F.col("c") * F.col("weight")).alias("s")))
+    sums = written_copy(per_book.join(vectors, "book_id")
+                        .groupBy("user_id", "term").agg(F.sum(F.col("c") * F.col("weight")).alias("s")), "study-sums")
     anchor_terms = anchors.select("user_id", "book_id").join(vectors, "book_id")
     dots = (anchor_terms.join(sums, ["user_id", "term"])
             .groupBy("user_id").agg(F.sum(F.col("weight") * F.col("s")).alias("dot")))

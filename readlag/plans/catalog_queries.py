@@ -17,6 +17,7 @@ from readlag.operators import stats
 from readlag.plans.pipeline import Pipeline
 from readlag.session import fresh_folder
 from readlag.sources import files, ingest
+from readlag.sources.reports import report_counts
 from readlag.sources.tables import RAW_BOOK_COLUMNS, RAW_BOOKS_SCHEMA
 
 
@@ -57,10 +58,11 @@ def ingest_books_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_books_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every record with a description; rejects are written to a side table."""
+    """Every record with a description; rejects are written to a side table, and both are counted in the reports."""
     p = Pipeline(spark, base_dir)
     root = fresh_folder(spark, "books_lenient")
-    ingest.write_books_lenient(p.raw_books, f"{root}/accepted", f"{root}/rejected")
+    report = ingest.write_books_lenient(p.raw_books, f"{root}/accepted", f"{root}/rejected")
+    report_counts(spark, "ingest_books_lenient", root, report.counts)
     return spark.read.parquet(f"{root}/accepted").select(*RAW_BOOK_COLUMNS)
 
 
@@ -81,9 +83,9 @@ def clean_catalog_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
 
 
 def clean_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One record per repaired English book id passing a validity check."""
+    """One record per repaired English book id passing a validity check; reports the rows left after each filter."""
     out = fresh_folder(spark, "clean_catalog")
-    clean_catalog_job(spark, base_dir, out)
+    report_counts(spark, "clean_catalog", out, clean_catalog_job(spark, base_dir, out))
     return spark.read.parquet(f"{out}/catalog").select(*cat.CATALOG_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from readlag.plans.text_queries import (ENCODED_SEQUENCES_SQL, NORMALIZED_DESCRI
                                         TFIDF_VECTORS_SQL, WHITESPACE_TOKENS_SQL)
 from readlag.session import fresh_folder
 from readlag.sources import ingest
+from readlag.sources.reports import report_counts
 from readlag.sources.stages import materialize_stage
 
 TFIDF_FEATURES = ["review_id", "user_id", "book_id", "split", "time_to_start_seconds",
@@ -126,7 +127,7 @@ def prepare_model_splits(spark: SparkSession, base_dir: str, out_dir: str) -> di
 def raw_to_model_splits(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole preparation job; returns each split row with its book's normalised text."""
     out_dir = out_dir or fresh_folder(spark, "model_splits")
-    prepare_model_splits(spark, base_dir, out_dir)
+    report_counts(spark, "raw_to_model_splits", out_dir, prepare_model_splits(spark, base_dir, out_dir))
     splits = spark.read.parquet(f"{out_dir}/splits")
     text_table = spark.read.parquet(f"{out_dir}/normalized_catalog").select("book_id", "modified_description")
     return (splits.join(text_table, "book_id", "left")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from readlag.functions.splitting import SPLITS
 from readlag.operators import interactions as inter
 from readlag.operators import stats
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
 from readlag.plans.pipeline import Pipeline
 from readlag.session import fresh_folder
 from readlag.sources import ingest
+from readlag.sources.reports import report_counts
 
 TYPED = inter.INTERACTION_COLUMNS
 
@@ -20,9 +22,10 @@ def standardize_event_times(spark: SparkSession, base_dir: str, offsets: str = "
 
 
 def ingest_interactions_strict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed finished interactions, written as a table with read and dropped counts."""
+    """Typed finished interactions, written as a table; reports rows read, kept and dropped."""
     out = fresh_folder(spark, "interactions")
-    ingest.write_interactions(Pipeline(spark, base_dir).raw_interactions, out)
+    report = ingest.write_interactions(Pipeline(spark, base_dir).raw_interactions, out)
+    report_counts(spark, "ingest_interactions_strict", out, report.counts)
     return spark.read.parquet(out).select(*TYPED)
 
 
@@ -52,10 +55,12 @@ def restrict_interactions_to_catalog(spark: SparkSession, base_dir: str) -> Data
 
 
 def split_interactions_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restricted interactions with their user's split, written one folder per split."""
-    out = fresh_folder(spark, "splits")
-    Pipeline(spark, base_dir).splits.write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select(*TYPED, "split")
+    """Restricted interactions with their user's split, written one folder per split; reports users and rows of each."""
+    p = Pipeline(spark, base_dir)
+    found = {r["split"]: r for r in inter.split_counts(p.splits).collect()}
+    report_counts(spark, "split_interactions_by_user", f"{p.folder}/splits",
+                  {f"{split}_{unit}": found[split][f"n_{unit}"] if split in found else 0 for split in SPLITS for unit in ("users", "rows")})
+    return p.splits.select(*TYPED, "split")
 
 
 def interaction_summary(spark: SparkSession, base_dir: str, approx: bool = False) -> DataFrame:
@@ -98,10 +103,15 @@ def user_histories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deduplicate_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert every raw record version into an empty keyed table; latest version wins."""
+    """Merge every raw record version into a keyed table; latest version wins.
+
+    Reports records inserted, and those of them that a later version replaced.
+    """
     out = fresh_folder(spark, "latest_versions")
-    report = inter.upsert_versions(None, Pipeline(spark, base_dir).raw_interactions)
-    report.table.write.mode("overwrite").parquet(out)
+    seen = Observation("versions")
+    (inter.latest_versions(Pipeline(spark, base_dir).raw_interactions, "replaced")
+     .observe(seen, F.count("*").alias("inserted"), F.count_if("replaced").alias("replaced")).write.parquet(out))
+    report_counts(spark, "deduplicate_interactions", out, seen.get)
     return spark.read.parquet(out).select(*inter.RAW_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readlag.functions.splitting import SPLITS
 from readlag.operators import features as feat
 from readlag.operators import inference
 from readlag.operators import models as mdl
@@ -19,7 +20,7 @@ from readlag.plans.feature_queries import TFIDF_FEATURE_TABLE_SQL
 from readlag.plans.interaction_queries import LABEL_ROWS_SQL
 from readlag.plans.text_queries import NORMALIZED_DESCRIPTIONS_SQL
 from readlag.plans.pipeline import Pipeline
-from readlag.session import cut_lineage, fresh_folder, written_copy
+from readlag.session import fresh_folder, written_copy
 
 LABEL = "time_to_start_seconds"
 FOREST_FEATURES = ["language_code", "num_pages", "tfidf_similarity", "user_avg_time_to_start"]
@@ -29,7 +30,9 @@ ABLATIONS = [("all", None), ("no_similarity", "tfidf_similarity"),
 
 
 def mean_baseline_errors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mdl.mean_baseline(Pipeline(spark, base_dir).tfidf_features)
+    """Errors of the constant guess on the rows of the model tables; which rows those are needs no similarity."""
+    p = Pipeline(spark, base_dir)
+    return mdl.mean_baseline(written_copy(feat.model_labels(p.splits, p.catalog), "model-labels"))
 
 
 def blended_error(spark: SparkSession, base_dir: str, alpha: float = 0.5) -> DataFrame:
@@ -141,7 +144,7 @@ def pending_start_forecast(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def _fit_text_model(p: Pipeline, epochs: int, seed: int):
-    examples = cut_lineage(p.text_examples)
+    examples = p.text_examples
     train = examples.filter(F.col("split") == "train")
     fit = mdl.fit_blended_linear(train, "vector", "delay_days", vec.VECTOR_DIM,
                                  epochs=epochs, seed=seed)
@@ -157,7 +160,7 @@ def text_delay_regressor(spark: SparkSession, base_dir: str, epochs: int = 100,
     mdl.coefficient_table(spark, fit).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     scored = mdl.linear_predict(examples, "vector", fit)
     metrics = mdl.error_metrics(scored, "delay_days", "prediction", ["split"], scale=1.0)
-    return metrics.select("split", F.col("n").cast("bigint"), "mae_days", "rmse_days")
+    return mdl.every_split(metrics, SPLITS).select("split", "n", "mae_days", "rmse_days")
 
 
 def regressor_learning_curve(spark: SparkSession, base_dir: str, epochs: int = 100,
@@ -208,8 +211,8 @@ def model_comparison_table(spark: SparkSession, base_dir: str, out_dir: str | No
     _, _, m1 = mdl.forest_errors(tfidf_features, FOREST_FEATURES, settings=settings)
     _, _, m2 = mdl.forest_errors(dense_features, DENSE_FOREST_FEATURES, settings=settings)
     examples, fit = _fit_text_model(p, 100, 0)
-    m3 = mdl.error_metrics(mdl.linear_predict(examples.filter(F.col("split").isin(*mdl.HELD_OUT)),
-                                              "vector", fit), "delay_days", "prediction", ["split"], scale=1.0)
+    scored = mdl.linear_predict(examples, "vector", fit)
+    m3 = mdl.every_split(mdl.error_metrics(scored, "delay_days", "prediction", ["split"], scale=1.0), mdl.HELD_OUT)
     table = base
     for name, m in (("forest_tfidf", m1), ("forest_dense", m2), ("text_regressor", m3)):
         table = table.unionByName(m.select(F.lit(name).alias("model"), "split", "n", "mae_days", "rmse_days"))

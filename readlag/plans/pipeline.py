@@ -92,7 +92,7 @@ class Pipeline:
 
     @cached_property
     def splits(self) -> DataFrame:
-        return self.stage("splits", lambda: inter.split_by_user(self.restricted))
+        return self.stage("splits", lambda: inter.split_by_user(self.restricted), "split")
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -67,6 +67,11 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later sessions may use too; Spark gives each session its own checkpoint folder inside it."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)).rstrip("/")
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     root = shared_root(spark).rstrip("/")

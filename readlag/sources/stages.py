@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import readlag
-from readlag.session import folders_in, path_exists, shared_root
+from readlag.session import folders_in, lasting_root, path_exists
 
 MARKER = "_SUCCESS"
 
@@ -32,8 +32,7 @@ def stage_folder(spark: SparkSession, name: str, inputs: list[str], *settings: o
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(inputs)
     state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
     digest = hashlib.sha256(repr((readlag.__version__, *state, *settings)).encode()).hexdigest()
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
-    return f"{root.rstrip('/')}/readlag-stages/{name}-{digest[:20]}"
+    return f"{lasting_root(spark)}/readlag-stages/{name}-{digest[:20]}"
 
 
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
