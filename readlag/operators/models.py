@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readlag.operators.ordering import with_global_index
-from readlag.session import cut_lineage
+from readlag.session import fresh_folder
 
 DAY = 86400.0
 HELD_OUT = ("validate", "test")
@@ -153,26 +153,27 @@ def _partial_gradient(w: np.ndarray, b: float):
                 x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
                 e = x @ np.append(w, b) - pdf["y"].to_numpy(dtype=float)
                 sums += np.concatenate([[len(e), e @ e], e @ x, np.sign(e) @ x])
-        yield pd.DataFrame([sums], columns=_sum_names(len(w)))
+        yield pd.DataFrame({"sums": [sums]})
 
     return run
 
 
-def _sum_names(dim: int) -> list[str]:
-    return ["n", "sse", *(f"{part}{i}" for part in "ga" for i in range(dim + 1))]
-
-
 def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int = 100,
                        alpha: float = 0.5, lr: float = 1.0, seed: int = 0,
                        keep_every: int = 10) -> LinearFit:
     """Minimise ``alpha * RMSE + (1 - alpha) * MAE`` of ``w . x + b`` by Adam.
 
-    The training rows are checkpointed once; each epoch is one distributed job in
-    which every partition returns its partial sums.  Executors add these up, so
-    one row reaches the driver, which takes the Adam step.
+    The training rows are written once; each epoch is one distributed job in
+    which every partition returns its partial sums.  Spark adds these up, so one
+    number per sum reaches the driver, which takes the Adam step.
     """
-    flat = cut_lineage(train.select(F.col(x).cast("array<double>").alias("x"),
-                                    F.col(y).cast("double").alias("y")))
+    path = fresh_folder(train.sparkSession, "training-rows")
+    train.select(F.col(x).cast("array<double>").alias("x"), F.col(y).cast("double").alias("y")).write.parquet(path)
+    # Epochs are many small jobs of one shape, which need no adaptive planning; settings of a new session are its own.
+    quick = train.sparkSession.newSession()
+    quick.conf.set("spark.sql.adaptive.enabled", "false")
+    quick.conf.set("spark.sql.shuffle.partitions", "1")
+    flat = quick.read.parquet(path)
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, 0.01, dim)
     b = float(flat.agg(F.avg("y")).collect()[0][0] or 0.0)
@@ -180,10 +181,10 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
     v = np.zeros(dim + 1)
     beta1, beta2, eps = 0.9, 0.999, 1e-8
     history = [(0, w.copy(), b)]
-    names = _sum_names(dim)
-    schema, totals = ", ".join(f"{name} double" for name in names), [F.sum(name) for name in names]
+    schema = "sums array<double>"
     for epoch in range(1, epochs + 1):
-        n, sse, *sums = flat.mapInPandas(_partial_gradient(w, b), schema).agg(*totals).first()
+        parts = flat.mapInPandas(_partial_gradient(w, b), schema).select(F.posexplode("sums").alias("place", "part"))
+        n, sse, *sums = (total for _, total in sorted(parts.groupBy("place").agg(F.sum("part")).collect()))
         if not n:
             break
         gsum, asum = np.split(np.array(sums), 2)

@@ -100,17 +100,6 @@ def folders_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().toString() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
-
-    Iterative jobs (one Spark job per epoch) re-plan their input on every
-    action; starting from a checkpoint keeps each plan a single scan, and
-    the written copy survives the loss of an executor, unlike a cache.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def written_copy(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
 
