@@ -27,6 +27,7 @@ PART_EVENTS = 100_000
 
 VALUES = {"n_rows": "long", "label_sum": "double", "n_books": "long"}
 NOTHING = {"asked": None, **dict.fromkeys(VALUES, 0), "terms": None, "weights": None}
+VECTOR = {"terms": "array<int>", "weights": "array<double>"}
 ANSWERS = ["n_rows", "label_sum", "n_books", "dot", "own"]
 
 
@@ -52,9 +53,10 @@ def asks(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def _complete(events: DataFrame, values: dict[str, str | int]) -> DataFrame:
-    kept = [c for c in ("terms", "weights") if c in events.columns]
+    kept = [c for c in VECTOR if c in events.columns]
+    events = events.withColumns({name: F.lit(None).cast(kind) for name, kind in VECTOR.items() if name not in kept})
     given = {name: F.col(v) if isinstance(v, str) else F.lit(v) for name, v in values.items()}
-    return events.withColumns({name: given.get(name, F.lit(v)) for name, v in NOTHING.items() if name not in kept}
+    return events.withColumns({name: given.get(name, F.lit(v)) for name, v in NOTHING.items() if name not in VECTOR}
                               | {name: given[name].cast(kind) for name, kind in VALUES.items() if name in given})
 
 

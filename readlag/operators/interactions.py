@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from readlag.functions.dates import parse_event_time, seconds_between
 from readlag.functions.splitting import split_of_user
+from readlag.functions.values import present
+from readlag.operators import histories
 from readlag.session import written_copy
 
 DAY_SECONDS = 86400
@@ -222,3 +224,31 @@ def upsert_versions(current: DataFrame | None, updates: DataFrame) -> UpsertRepo
     changed = (merged.alias("m").join(before, same, "left_anti")
                .join(keys_before, "review_id", "left_semi").count())
     return UpsertReport(merged, inserted, changed)
+
+
+def backlog_at_shelving(latest: DataFrame) -> DataFrame:
+    """How many books each reader had waiting when they shelved another, a plain cause of long waits.
+
+    ``latest`` has one row per record, as text.  A book waits from its
+    shelving until it is started or finished, whichever is earlier.  Records
+    whose times don't parse drop.  Returns ``review_id``, ``user_id``,
+    ``book_id``, ``date_added``, ``n_waiting`` and ``time_to_start_seconds``.
+    Records shelved later never change a row.
+    """
+    times = {c: parse_event_time(c) for c in ("date_added", "started_at", "read_at")}
+    read = latest.select("review_id", "user_id", "book_id", *(t.alias(c) for c, t in times.items()),
+                         *((t.isNotNull() | ~present(c)).alias(f"_{c}") for c, t in times.items()))
+    rows = written_copy(read.where("date_added is not null and _started_at and _read_at")
+                        .select("review_id", "user_id", "book_id", "date_added", F.least("started_at", "read_at").alias("_end"),
+                                start_delay().alias("time_to_start_seconds")), "waiting-books")
+    waits = rows.where("_end is null or _end > date_added")
+    event = lambda df, time, step: df.withColumn("time", F.col(time)).withColumn("step", F.lit(step))
+    # At the same moment, waits end before the question and new ones begin after it.
+    ended = histories.adds(event(waits.where("_end is not null"), "_end", 0), n_rows=-1)
+    asking = histories.asks(event(rows, "date_added", 1), "review_id", "user_id", "book_id", "date_added", "time_to_start_seconds")
+    begun = histories.adds(event(waits, "date_added", 2), n_rows=1)
+    names = ["user_id", "time", "step", *histories.NOTHING]
+    events = written_copy(asking.select(*names).unionByName(ended.select(*names)).unionByName(begun.select(*names)), "shelf-events")
+    answers = histories.answer_in_order(histories.cut_by_day(events, ["user_id"]), ["user_id"])
+    return answers.select("review_id", "user_id", "book_id", "date_added", F.col("n_rows").alias("n_waiting"),
+                          F.col("time_to_start_seconds").cast("bigint"))

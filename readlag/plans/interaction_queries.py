@@ -115,6 +115,11 @@ def deduplicate_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*inter.RAW_COLUMNS)
 
 
+def backlog_at_shelving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many books each reader had waiting at every shelving."""
+    return inter.backlog_at_shelving(inter.latest_versions(Pipeline(spark, base_dir).raw_interactions))
+
+
 def year_band_days(p: Pipeline) -> DataFrame:
     """Start delays of catalog interactions from one day to one year, in days."""
     return year_band_rows(p).select("days")
@@ -314,6 +319,22 @@ SELECT * FROM (
 WHERE book_id IS NOT NULL AND date_added IS NOT NULL
 """
 
+BACKLOG_AT_SHELVING_SQL = f"""
+WITH times AS (
+  SELECT review_id, user_id, book_id, {_event_time_sql('date_added')} AS date_added,
+         {_event_time_sql('started_at')} AS started, {_event_time_sql('read_at')} AS finished, started_at, read_at
+  FROM ({LATEST_VERSIONS_SQL}) v),
+records AS (
+  SELECT *, least(started, finished) AS ended FROM times
+  WHERE date_added IS NOT NULL AND (started IS NOT NULL OR coalesce(started_at, '') = '')
+    AND (finished IS NOT NULL OR coalesce(read_at, '') = ''))
+SELECT r.review_id, r.user_id, r.book_id, r.date_added, count(o.review_id) AS n_waiting,
+       CAST(epoch(any_value(r.started)) - epoch(r.date_added) AS BIGINT) AS time_to_start_seconds
+FROM records r LEFT JOIN records o
+  ON o.user_id = r.user_id AND o.date_added < r.date_added AND (o.ended IS NULL OR o.ended > r.date_added)
+GROUP BY r.review_id, r.user_id, r.book_id, r.date_added
+"""
+
 YEAR_BAND_DAYS_SQL = f"""
 SELECT (epoch(started_at) - epoch(date_added)) / 86400.0 AS days
 FROM ({CATALOG_INTERACTIONS_SQL}) r

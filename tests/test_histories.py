@@ -12,6 +12,7 @@ import random
 import pytest
 
 from readlag.operators import histories
+from readlag.operators import interactions as inter
 from readlag.operators import similarity as sim
 
 START = dt.datetime(2015, 1, 1)
@@ -101,3 +102,14 @@ def test_empty_tables(tables):
     assert sim.known_at_shelving(rows.limit(0), vectors.limit(0)).count() == 0
     assert {r.prior_similarity for r in sim.known_at_shelving(rows, vectors.limit(0)).collect()} == {0.0}
     assert sim.history_similarity_sparse(rows.limit(0), vectors).count() == 0
+
+
+@pytest.mark.parametrize("part", [100_000, 2])
+def test_backlog_in_parts(spark, monkeypatch, part):
+    monkeypatch.setattr(histories, "PART_EVENTS", part)
+    noon = lambda day: f"Thu Jan {day:02d} 12:00:00 -0800 2015"
+    rows = [("a", "u", "1", noon(1), "", noon(2)), ("b", "u", "2", noon(2), None, None), ("c", "u", "3", noon(3), "", ""),
+            ("d", "u", "3", noon(5), noon(4), ""), ("e", "u", "4", noon(6), "", "junk"), ("f", "u", "5", noon(7), "", ""), ("g", "v", "1", noon(7), "", "")]
+    table = spark.createDataFrame(rows, "review_id string, user_id string, book_id string, date_added string, read_at string, started_at string")
+    got = {r.review_id: (r.n_waiting, r.time_to_start_seconds) for r in inter.backlog_at_shelving(table).collect()}
+    assert got == {"a": (0, 86400), "b": (0, None), "c": (1, None), "d": (2, None), "f": (2, None), "g": (0, None)}

@@ -23,6 +23,7 @@ CASES = [
     (iq.user_mean_delay, iq.USER_MEAN_DELAY_SQL),
     (iq.user_histories, iq.USER_HISTORIES_SQL),
     (iq.deduplicate_interactions, iq.LATEST_VERSIONS_SQL),
+    (iq.backlog_at_shelving, iq.BACKLOG_AT_SHELVING_SQL),
     (iq.delay_summary, iq.DELAY_SUMMARY_SQL),
     (iq.user_bookshelf, iq.USER_BOOKSHELF_SQL),
 ]
