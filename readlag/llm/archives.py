@@ -86,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     largest ``page_id`` is the response, and the others revisit it.  ``pages``
     needs ``page_id``, ``url`` and ``html``; a null html is an empty payload.
     Rows without an id are responses under a generated name, and none refers to them.
-    Repeated rows of one id are all written, as responses if one is.
+    Repeated rows of one id are all written, as responses if one is, and an id may have several payloads.
 
     Only files in the returned table count: a task that is run again writes
     new ones, and those of the lost attempt are not listed.
@@ -97,11 +97,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     first = written_copy(sized.where(F.col("length") >= least_bytes).groupBy("sha1", "length")
                          .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-payloads")
     marks = written_copy(sized.select("page_id", "sha1", "length").join(first, ["sha1", "length"]).where("first <> page_id")
-                         .select("page_id", F.col("first").alias("refers_to")).distinct(), "revisits")
+                         .select("page_id", "sha1", "length", F.col("first").alias("refers_to")).distinct(), "revisits")
     store, path = _open_folder(folder)
     store.create_dir(path, recursive=True)
     return written_copy(
-        sized.join(marks, "page_id", "left")
+        sized.join(marks, ["page_id", "sha1", "length"], "left")
         .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
         .mapInArrow(_write(folder), "file string, size long"), "archive-files")
 

@@ -231,6 +231,13 @@ def test_archives_round_trip(spark, monkeypatch):
     assert {bytes(r.payload) for r in got if r.page_id is None} == {b"unnamed", b"page 3"}
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark):
+    pages = [(7, "u", "shared"), (9, "u", "shared"), (7, "u", "own"), (8, "u", "own"), (8, "u", "third")]
+    got = archives.archive_round_trip(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in got) == [
+        (7, 8, b""), (7, 9, b""), (8, 0, b"own"), (8, 0, b"third"), (9, 0, b"shared")]
+
+
 def test_embeddings_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 16)
     rng = np.random.default_rng(4)
