@@ -93,6 +93,25 @@ def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str
     return model, predictions, every_split(error_metrics(predictions, label, "prediction", ["split"]), splits)
 
 
+def yearly_backtest(rows: DataFrame, features: list[str], label: str = "time_to_start_seconds", settings: ForestSettings | None = None) -> DataFrame:
+    """For each year, the errors of a forest that knew only the waits that had ended by new year, on the books shelved in that year.
+
+    ``rows`` hold ``date_added``, ``started_at``, ``features`` and ``label``.
+    Errors are null for a year without earlier waits; ``baseline_*`` are those of guessing the mean earlier wait.
+    """
+    years = [r[0] for r in rows.select(F.year("date_added").alias("year")).distinct().orderBy("year").collect()]
+    found = []
+    for year in years:
+        train, test = rows.where(F.col("started_at") < f"{year:04}-01-01"), rows.where(F.year("date_added") == year)
+        known, mean = train.agg(F.count("*"), F.avg(label)).first()
+        guessed = test.withColumn("_guess", F.lit(mean).cast("double"))
+        scored = fit_forest(train, features, label, settings).transform(guessed) if known else guessed.withColumn("prediction", F.lit(None).cast("double"))
+        errors = [metric for name in ("prediction", "_guess") for metric in error_metrics(scored, label, name, []).select("n", "mae_days", "rmse_days").first()]
+        found.append((year, known, *errors[:3], *errors[4:]))
+    return rows.sparkSession.createDataFrame(found, "year int, n_train long, n_test long, mae_days double, rmse_days double, "
+                                                    "baseline_mae_days double, baseline_rmse_days double")
+
+
 # --- batches ---------------------------------------------------------------
 
 BATCH_ORDER = ["user_id", "review_id", "book_id"]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from readlag.functions.dates import seconds_between
 from readlag.functions.values import parse_long_id
 from readlag.operators import catalog as cat
-from readlag.operators import frames
+from readlag.operators import frames, record_store
+from readlag.session import written_copy
 from readlag.sources import files, ingest
+from readlag.sources.reports import report_counts
 from readlag.sources.tables import RAW_BOOK_COLUMNS, RAW_INTERACTION_COLUMNS, RAW_INTERACTIONS_SCHEMA
 
 
@@ -38,3 +40,17 @@ def readings_from_exports(spark: SparkSession, exports: dict[str, str], catalog:
     return (frames.match_books(typed, catalog.select("book_id", "language_code", "num_pages"))
             .select("review_id", "user_id", "book_id", "split", seconds_between("date_added", "started_at").alias("time_to_start_seconds"),
                     "language_code", "num_pages"))
+
+
+def update_stored_log(spark: SparkSession, path: str, dump: DataFrame) -> DataFrame:
+    """Bring the stored shelf log at ``path`` up to date with a full new ``dump``, and return what changed.
+
+    Both have one row per ``review_id``.  Only records that were added, updated or
+    removed are written; their numbers and that of unchanged records are reported.
+    """
+    changes = written_copy(record_store.changed_records(record_store.stored_records(spark, path), dump), "log-changes")
+    found = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    counts = {change: found.get(change, 0) for change in record_store.CHANGES}
+    record_store.apply_changes(spark, path, changes)
+    report_counts(spark, "update_stored_log", path, counts | {"unchanged": dump.count() - counts["added"] - counts["updated"]})
+    return changes

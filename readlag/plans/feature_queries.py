@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from readlag.operators import catalog as cat
 from readlag.operators import features as feat
 from readlag.operators import histories
+from readlag.operators import losses
 from readlag.operators import interactions as inter
 from readlag.operators import similarity as sim
 from readlag.operators import text, tfidf
 from readlag.operators import vectors as vec
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
-from readlag.plans.interaction_queries import LABEL_ROWS_SQL, PENDING_RECORDS_SQL, SPLIT_INTERACTIONS_SQL
+from readlag.plans.interaction_queries import LABEL_ROWS_SQL, PENDING_RECORDS_SQL, SPLIT_INTERACTIONS_SQL, event_time_sql
 from readlag.plans.pipeline import Pipeline
 from readlag.plans.text_queries import (ENCODED_SEQUENCES_SQL, NORMALIZED_DESCRIPTIONS_SQL,
                                         TFIDF_VECTORS_SQL, WHITESPACE_TOKENS_SQL)
@@ -75,6 +76,17 @@ def tfidf_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return Pipeline(spark, base_dir).tfidf_features.select(*TFIDF_FEATURES)
 
 
+def model_row_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shelf record that never reaches the model table, with the reason; reports rows and readers per reason."""
+    p, out = Pipeline(spark, base_dir), fresh_folder(spark, "model_row_losses")
+    losses.lost_rows(p.raw_interactions, p.raw_books, p.catalog).select("review_id", "user_id", "book_id", "reason").write.parquet(out)
+    lost = spark.read.parquet(out)
+    found = {r["reason"]: r for r in lost.groupBy("reason").agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users")).collect()}
+    report_counts(spark, "model_row_losses", out,
+                  {f"{reason}_{unit}": found[reason][unit] if reason in found else 0 for reason in losses.REASONS for unit in ("rows", "users")})
+    return lost
+
+
 def embedding_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model table with dense similarity; it and the book vectors are written once and reused."""
     return Pipeline(spark, base_dir).dense_features.select(*DENSE_FEATURES)
@@ -170,7 +182,7 @@ _HISTORY_SQL = f"""
 SELECT DISTINCT split, user_id, book_id FROM ({LABEL_ROWS_SQL}) l
 """
 
-_TFIDF_PAIR_COSINES_SQL = f"""
+TFIDF_PAIR_COSINES_SQL = f"""
 SELECT a.book_id AS b, c.book_id AS h, sum(a.weight * c.weight) AS cosine
 FROM ({TFIDF_VECTORS_SQL}) a JOIN ({TFIDF_VECTORS_SQL}) c ON a.term = c.term
 GROUP BY a.book_id, c.book_id
@@ -206,7 +218,7 @@ FROM ({LABEL_ROWS_SQL}) l JOIN scored s
 """
 
 
-TFIDF_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_TFIDF_PAIR_COSINES_SQL, "tfidf_similarity")
+TFIDF_HISTORY_SIMILARITY_SQL = _history_similarity_sql(TFIDF_PAIR_COSINES_SQL, "tfidf_similarity")
 DENSE_HISTORY_SIMILARITY_SQL = _history_similarity_sql(_DENSE_PAIR_COSINES_SQL, "dense_similarity")
 
 
@@ -215,7 +227,7 @@ WITH l AS (SELECT *, row_number() OVER () AS n FROM ({LABEL_ROWS_SQL}) rows),
 prior AS (SELECT x.n, y.book_id, y.time_to_start_seconds AS delay
           FROM l x JOIN l y ON y.user_id = x.user_id AND y.started_at < x.date_added),
 counts AS (SELECT n, count(*) AS n_prior, avg(delay) AS mean_delay FROM prior GROUP BY n),
-pairs AS ({_TFIDF_PAIR_COSINES_SQL}),
+pairs AS ({TFIDF_PAIR_COSINES_SQL}),
 sims AS (SELECT h.n, sum(coalesce(p.cosine, 0)) / count(*) AS similarity
          FROM (SELECT DISTINCT n, book_id FROM prior) h JOIN l ON l.n = h.n
          LEFT JOIN pairs p ON p.b = l.book_id AND p.h = h.book_id GROUP BY h.n)
@@ -233,7 +245,7 @@ rows AS (
          CASE c.language_code WHEN 'eng' THEN 0.0 WHEN 'en-US' THEN 1.0 WHEN 'en-GB' THEN 2.0 END AS language_code,
          (SELECT avg(l.time_to_start_seconds) FROM l WHERE l.user_id = p.user_id) AS user_avg_time_to_start
   FROM ({PENDING_RECORDS_SQL}) p JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = p.book_id),
-pairs AS ({_TFIDF_PAIR_COSINES_SQL}),
+pairs AS ({TFIDF_PAIR_COSINES_SQL}),
 sims AS (SELECT r.review_id, sum(coalesce(x.cosine, 0)) / count(*) AS similarity
          FROM rows r JOIN (SELECT DISTINCT user_id, book_id FROM l) h ON h.user_id = r.user_id AND h.book_id <> r.book_id
          LEFT JOIN pairs x ON x.b = r.book_id AND x.h = h.book_id GROUP BY r.review_id)
@@ -288,3 +300,25 @@ SELECT s.review_id, s.user_id, s.book_id, s.date_added, s.read_at, s.started_at,
        n.modified_description
 FROM ({SPLIT_INTERACTIONS_SQL}) s JOIN ({NORMALIZED_DESCRIPTIONS_SQL}) n ON n.book_id = s.book_id
 """
+
+
+_missing = " OR ".join(f"coalesce({c}, '') = ''" for c in ("user_id", "book_id", "date_added", "read_at", "started_at"))
+MODEL_ROW_LOSSES_SQL = f"""
+WITH listed AS (SELECT DISTINCT try_cast(regexp_replace(book_id, 'X$', '') AS BIGINT) AS id FROM raw_books
+                WHERE regexp_full_match(regexp_replace(book_id, 'X$', ''), '[0-9]+')),
+rows AS (
+  SELECT *, CASE WHEN regexp_full_match(book_id, '[0-9]+') THEN try_cast(book_id AS BIGINT) END AS id,
+         {event_time_sql("date_added")} AS added, {event_time_sql("read_at")} AS finished, {event_time_sql("started_at")} AS started
+  FROM raw_interactions),
+reasons AS (
+  SELECT r.review_id, r.user_id, r.book_id,
+         CASE WHEN {_missing.replace("coalesce(", "coalesce(r.")} THEN 'missing_field'
+              WHEN r.id IS NULL THEN 'bad_book_id'
+              WHEN added IS NULL OR finished IS NULL OR started IS NULL THEN 'bad_date'
+              WHEN l.id IS NULL THEN 'unknown_book'
+              WHEN c.book_id IS NULL THEN 'excluded_book'
+              WHEN started <= added THEN 'not_after_shelving'
+              WHEN c.language_code NOT IN ('eng', 'en-US', 'en-GB') THEN 'no_language_number' END AS reason
+  FROM rows r LEFT JOIN listed l ON l.id = r.id LEFT JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = r.id)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""

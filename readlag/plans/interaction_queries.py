@@ -167,7 +167,7 @@ def user_bookshelf(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw input tables, stating what the
 # shelf-log jobs above return.  The tests run both and compare the rows.
 
-def _event_time_sql(column: str) -> str:
+def event_time_sql(column: str) -> str:
     """``Www Mmm dd HH:MM:SS -hhmm yyyy`` anywhere in the text, as wall-clock time."""
     m = (f"regexp_extract({column}, '[\\pL\\pN_]{{3}} [\\pL\\pN_]{{3}} [0-9]{{2}} "
          f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} -[0-9]{{4}} [0-9]{{4}}', 0)")
@@ -178,9 +178,9 @@ def _event_time_sql(column: str) -> str:
 
 
 EVENT_TIMES_SQL = f"""
-SELECT review_id, {_event_time_sql('date_added')} AS date_added,
-       {_event_time_sql('read_at')} AS read_at, {_event_time_sql('started_at')} AS started_at,
-       {_event_time_sql('date_updated')} AS date_updated
+SELECT review_id, {event_time_sql('date_added')} AS date_added,
+       {event_time_sql('read_at')} AS read_at, {event_time_sql('started_at')} AS started_at,
+       {event_time_sql('date_updated')} AS date_updated
 FROM raw_interactions
 """
 
@@ -189,8 +189,8 @@ SELECT review_id, user_id, book_id, date_added, read_at, started_at FROM (
   SELECT review_id, user_id,
          CASE WHEN regexp_full_match(book_id, '[0-9]+') THEN try_cast(book_id AS BIGINT) END
            AS book_id,
-         {_event_time_sql('date_added')} AS date_added, {_event_time_sql('read_at')} AS read_at,
-         {_event_time_sql('started_at')} AS started_at
+         {event_time_sql('date_added')} AS date_added, {event_time_sql('read_at')} AS read_at,
+         {event_time_sql('started_at')} AS started_at
   FROM raw_interactions
   WHERE coalesce(user_id, '') <> '' AND coalesce(book_id, '') <> ''
     AND coalesce(date_added, '') <> '' AND coalesce(read_at, '') <> ''
@@ -249,9 +249,9 @@ FROM ({CATALOG_INTERACTIONS_SQL}) r
 """
 
 USER_ACTIVITY_COUNTS_SQL = f"""
-SELECT user_id, count(*) AS n_rows, count({_event_time_sql('date_added')}) AS n_date_added,
-       count({_event_time_sql('started_at')}) AS n_started_at,
-       count({_event_time_sql('read_at')}) AS n_read_at
+SELECT user_id, count(*) AS n_rows, count({event_time_sql('date_added')}) AS n_date_added,
+       count({event_time_sql('started_at')}) AS n_started_at,
+       count({event_time_sql('read_at')}) AS n_read_at
 FROM raw_interactions GROUP BY user_id
 """
 
@@ -303,7 +303,7 @@ LATEST_VERSIONS_SQL = f"""
 SELECT review_id, user_id, book_id, date_added, read_at, started_at, date_updated FROM (
   SELECT *, row_number() OVER (
       PARTITION BY review_id
-      ORDER BY {_event_time_sql('date_updated')} DESC NULLS LAST, date_added DESC NULLS LAST,
+      ORDER BY {event_time_sql('date_updated')} DESC NULLS LAST, date_added DESC NULLS LAST,
                read_at DESC NULLS LAST, started_at DESC NULLS LAST, user_id DESC,
                book_id DESC, date_updated DESC) AS rank
   FROM (SELECT DISTINCT * FROM raw_interactions) d) r
@@ -312,7 +312,7 @@ WHERE rank = 1
 
 PENDING_RECORDS_SQL = f"""
 SELECT * FROM (
-  SELECT review_id, user_id, {_event_time_sql('date_added')} AS date_added,
+  SELECT review_id, user_id, {event_time_sql('date_added')} AS date_added,
          CASE WHEN regexp_full_match(book_id, '[0-9]+') THEN try_cast(book_id AS BIGINT) END AS book_id
   FROM ({LATEST_VERSIONS_SQL}) v
   WHERE coalesce(started_at, '') = '' AND coalesce(read_at, '') = '') p
@@ -321,8 +321,8 @@ WHERE book_id IS NOT NULL AND date_added IS NOT NULL
 
 BACKLOG_AT_SHELVING_SQL = f"""
 WITH times AS (
-  SELECT review_id, user_id, book_id, {_event_time_sql('date_added')} AS date_added,
-         {_event_time_sql('started_at')} AS started, {_event_time_sql('read_at')} AS finished, started_at, read_at
+  SELECT review_id, user_id, book_id, {event_time_sql('date_added')} AS date_added,
+         {event_time_sql('started_at')} AS started, {event_time_sql('read_at')} AS finished, started_at, read_at
   FROM ({LATEST_VERSIONS_SQL}) v),
 records AS (
   SELECT *, least(started, finished) AS ended FROM times

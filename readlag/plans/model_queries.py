@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readlag.functions.splitting import SPLITS
+from readlag.functions.values import encode_language
 from readlag.operators import features as feat
 from readlag.operators import inference
 from readlag.operators import models as mdl
@@ -16,7 +17,7 @@ from readlag.operators.frames import union_parts
 from readlag.operators.interactions import latest_versions
 from readlag.operators.similarity import known_at_shelving
 from readlag.plans.catalog_queries import CLEAN_CATALOG_SQL
-from readlag.plans.feature_queries import TFIDF_FEATURE_TABLE_SQL
+from readlag.plans.feature_queries import FEATURES_KNOWN_AT_SHELVING_SQL, TFIDF_FEATURE_TABLE_SQL
 from readlag.plans.interaction_queries import LABEL_ROWS_SQL
 from readlag.plans.text_queries import NORMALIZED_DESCRIPTIONS_SQL
 from readlag.plans.pipeline import Pipeline
@@ -122,6 +123,21 @@ def leak_free_forest_report(spark: SparkSession, base_dir: str, settings: mdl.Fo
                                                           "baseline_mae_days", "baseline_rmse_days")
 
 
+PAST_FEATURES = ["language_code", "num_pages", "prior_mean_delay_seconds", "prior_similarity"]
+
+
+def _past_rows(p: Pipeline) -> DataFrame:
+    """Label rows of readers with earlier waits, with the features that were known at the shelving."""
+    books = p.catalog.select("book_id", encode_language("language_code").alias("language_code"), F.col("num_pages").cast("double").alias("num_pages"))
+    rows = known_at_shelving(p.labels, p.packed_vectors).where("n_prior > 0").join(books, "book_id").dropna(subset=PAST_FEATURES)
+    return rows.select("date_added", "started_at", F.col(LABEL).cast("double").alias(LABEL), *PAST_FEATURES)
+
+
+def yearly_forecast_backtest(spark: SparkSession, base_dir: str, settings: mdl.ForestSettings | None = None) -> DataFrame:
+    """Replay the years: what the forest, trained at each new year, would have got wrong in that year."""
+    return mdl.yearly_backtest(written_copy(_past_rows(Pipeline(spark, base_dir)), "past-rows"), PAST_FEATURES, LABEL, settings)
+
+
 def pending_start_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            settings: mdl.ForestSettings | None = None) -> DataFrame:
     """How long readers will wait before they start the books they have shelved but not begun.
@@ -255,3 +271,17 @@ FROM (SELECT *, row_number() OVER (ORDER BY user_id, review_id, book_id, date_ad
                                             started_at, time_to_start_seconds) - 1 AS position
       FROM rows) o
 """
+
+#: The parts of the yearly backtest that don't depend on the forest.
+YEARLY_BASELINE_SQL = f"""
+WITH rows AS (
+  SELECT k.date_added, k.time_to_start_seconds AS delay, k.date_added + to_seconds(CAST(k.time_to_start_seconds AS BIGINT)) AS started_at
+  FROM ({FEATURES_KNOWN_AT_SHELVING_SQL}) k JOIN ({CLEAN_CATALOG_SQL}) c ON c.book_id = k.book_id
+  WHERE n_prior > 0 AND c.language_code IN ('eng', 'en-US', 'en-GB')),
+years AS (SELECT DISTINCT CAST(year(date_added) AS INT) AS year FROM rows),
+known AS (SELECT y.year, count(r.delay) AS n_train, avg(r.delay) AS guess
+          FROM years y LEFT JOIN rows r ON r.started_at < make_timestamp(y.year, 1, 1, 0, 0, 0) GROUP BY y.year)
+SELECT k.year, k.n_train, count(*) AS n_test, avg(abs(r.delay - guess)) / 86400 AS baseline_mae_days,
+       sqrt(avg(pow((r.delay - guess) / 86400, 2))) AS baseline_rmse_days
+FROM known k JOIN rows r ON year(r.date_added) = k.year GROUP BY k.year, k.n_train
+"""
