@@ -8,6 +8,9 @@
    product of a vector and a code is an unbiased estimate of the cosine, with
    a known spread.  Pairs whose upper bound misses the threshold are done.
 3. All others are computed again in double precision.
+
+Equal vectors are one vector with a number of copies, so a group of any size costs no
+more than one.  Bucket keys grow with the table, and with them the number of bands.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from pyspark.sql import functions as F
 from readlag.llm.components import connected_components
 from readlag.session import written_copy
 
-BANDS = 56
+#: The fewest bands, and the share of pairs at the threshold that may miss every common bucket.
+BANDS, MISSED = 56, 2e-4
 #: Vectors of a bucket that are compared together; larger buckets are dealt over several tasks.
 BLOCK = 1024
 #: Buckets of up to ``SMALL`` vectors are compared together, in lots of about ``LOT`` rows.
@@ -40,15 +44,21 @@ def rotation(width: int, seed: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def band_keys(unit: np.ndarray, bits: int) -> np.ndarray:
+def band_count(bits: int, least: float) -> int:
+    """How many bands of ``bits`` signs find the pairs with a cosine of ``least``."""
+    shared = (1 - np.arccos(min(least, 1.0)) / np.pi)**bits
+    return max(BANDS, int(np.ceil(np.log(MISSED) / np.log1p(-shared)))) if shared < 1 else BANDS
+
+
+def band_keys(unit: np.ndarray, bits: int, bands: int) -> np.ndarray:
     """For each vector and band, the signs of ``bits`` turned coordinates; each rotation serves as many bands as it has bits for."""
     width = unit.shape[1]
     per, keys = max(1, width // bits), []
-    while len(keys) < BANDS:
+    while len(keys) < bands:
         rows = [rotation(width, len(keys) * 100 + k) for k in range(-(-bits * per // width))]
         signs = np.concatenate([unit @ r for r in rows], axis=1) > 0
         keys += [signs[:, k * bits:(k + 1) * bits] @ (1 << np.arange(bits)) for k in range(per)]
-    return np.column_stack(keys[:BANDS])
+    return np.column_stack(keys[:bands])
 
 
 class Coded:
@@ -105,7 +115,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x**2).sum(axis=1, keepdims=True))
 
 
-def _deal(bits: int, width: int):
+def _deal(bits: int, bands: int, width: int, key: type):
     """Vectors with the factor of their code and their buckets, one per band."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,16 +124,16 @@ def _deal(bits: int, width: int):
                 part = batch.slice(start, 1000)
                 unit = _unit(_matrix(part.column(1), width))
                 factor = np.abs(unit @ rotation(width, 0)).sum(axis=1) / np.sqrt(width)
-                keys = (band_keys(unit, bits) * BANDS + np.arange(BANDS)).astype(np.int32)
-                ends = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
+                keys = (band_keys(unit, bits, bands) * bands + np.arange(bands)).astype(key)
+                ends = np.arange(0, keys.size + 1, bands, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(factor.astype(np.float32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-                    ["vec_id", "embedding", "factor", "buckets"])
+                    ["vec_id", "embedding", "copies", "factor", "buckets"])
 
     return deal
 
 
-def _compare(least: float, width: int):
+def _compare(least: float, bands: int, width: int):
     """A lot of buckets, or two blocks of one, to the number of links of each vector, and links that join them."""
 
     def compare(table: pa.Table) -> pa.Table:
@@ -131,15 +141,17 @@ def _compare(least: float, width: int):
         order = np.lexsort((ids, bucket, side))
         ids, bucket, n = ids[order], bucket[order], len(ids)
         coded = Coded(_unit(_matrix(table["embedding"], width))[order], table["factor"].to_numpy()[order])
-        bands = _matrix(table["buckets"], BANDS)[order]
+        dealt, copies = _matrix(table["buckets"], bands)[order], table["copies"].to_numpy()[order]
         cut = int((side == 0).sum())
         found = coded.within(bucket, least) if cut == n else coded.across(range(cut), range(cut, n), least)
         links, near = np.zeros(n, np.int64), [(np.zeros(0, int),) * 2]
         for a, b in found:
-            first = (bands[a] == bands[b]).argmax(axis=1)  # the first band that has the pair counts it
-            new = first == bucket[a] % BANDS
-            near.append((a[new], b[new]))
-            links += np.bincount(a[new], minlength=n) + np.bincount(b[new], minlength=n)
+            first = (dealt[a] == dealt[b]).argmax(axis=1)  # the first band that has the pair counts it
+            new = first == bucket[a] % bands
+            a, b = a[new], b[new]
+            near.append((a, b))
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
         # each vector keeps a link to the smallest one of its bucket that links lead to
         tree = _forest(n, *(np.concatenate(x) for x in zip(*near)))
         kept = np.flatnonzero(links)
@@ -179,24 +191,40 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
         "embedding", lambda x: x != 0)
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     sound = vectors.where(whole).select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding"))
-    lengths = sound.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
+    named = written_copy(sound.dropDuplicates(["vec_id"]), "sound-vectors")
+    lengths = named.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
     plain = vectors.select(F.col("vec_id").cast("long"))
     if not lengths:
         return plain.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = reduce(DataFrame.union, (_links(sound.where(F.size("embedding") == width), width, rows, kind, least) for width, rows in lengths))
+    dealt = [(_dealt(named.where(F.size("embedding") == width), width, rows, kind, least), width, band_count(_bits(rows), least)) for width, rows in lengths]
+    found = reduce(DataFrame.union, (_links(codes, width, bands, least) for codes, width, bands in dealt))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    linked = written_copy(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id"), "vector-groups")
-    return (plain.join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    linked = written_copy(counts.join(groups.withColumnRenamed("node", "vec_id"), "vec_id").withColumnRenamed("vec_id", "node"), "vector-groups")
+    merged = reduce(DataFrame.union, (codes.where("copies > 1").select(F.col("vec_id").alias("node"), "embedding", "copies") for codes, _, _ in dealt))
+    members = written_copy(named.join(merged, "embedding").select("vec_id", "node", "copies"), "equal-vectors")
+    return (plain.join(members, "vec_id", "left").withColumn("node", F.coalesce("node", "vec_id")).join(linked, "node", "left")
+            .select("vec_id", (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+                    F.coalesce("component", "node").alias("component_id"))
             .withColumn("kept", F.col("vec_id").isNull() | (F.col("vec_id") == F.col("component_id"))))
 
 
-def _links(vectors: DataFrame, width: int, rows: int, kind: str, least: float) -> DataFrame:
-    """The number of links of each vector and links that join them, for ``rows`` sound vectors of one length."""
-    bits = int(np.clip(rows.bit_length() + 2, 8, 18))
-    dealt = written_copy(vectors.dropDuplicates(["vec_id"]).mapInArrow(
-        _deal(bits, width), f"vec_id long, embedding {kind}, factor float, buckets array<int>"), "vector-codes")
+def _bits(rows: int) -> int:
+    """How many signs make a bucket key, so that buckets stay small however many vectors there are."""
+    return max(8, rows.bit_length() + 2)
+
+
+def _dealt(vectors: DataFrame, width: int, rows: int, kind: str, least: float) -> DataFrame:
+    """Each different vector under its smallest id, with the number of its ``copies``, its factor and its buckets."""
+    bits = _bits(rows)
+    bands = band_count(bits, least)
+    name, key = ("int", np.int32) if bands << bits < 1 << 31 else ("long", np.int64)
+    return written_copy(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select("vec_id", "embedding", "copies")
+                        .mapInArrow(_deal(bits, bands, width, key), f"vec_id long, embedding {kind}, copies long, factor float, buckets array<{name}>"), "vector-codes")
+
+
+def _links(dealt: DataFrame, width: int, bands: int, least: float) -> DataFrame:
+    """The number of links of each vector to others, copies counted, and links that join them."""
     places = written_copy(dealt.select("vec_id", F.explode("buckets").alias("bucket")), "vector-buckets")
     sizes = written_copy(places.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
                          .withColumn("blocks", F.ceil(F.col("n") / BLOCK)), "bucket-sizes")
@@ -206,5 +234,5 @@ def _links(vectors: DataFrame, width: int, rows: int, kind: str, least: float) -
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     lot = F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("bucket"), F.lit(lots))).otherwise(F.col("bucket"))
     pairs = met.select(lot.alias("lot"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                       (F.col("block") > F.col("other")).cast("int").alias("side"), "bucket", "vec_id", "embedding", "factor", "buckets")
-    return written_copy(pairs.groupBy("lot", "i", "j").applyInArrow(_compare(least, width), "vec_id long, links long, joined long"), "vector-links")
+                       (F.col("block") > F.col("other")).cast("int").alias("side"), "bucket", "vec_id", "embedding", "copies", "factor", "buckets")
+    return written_copy(pairs.groupBy("lot", "i", "j").applyInArrow(_compare(least, bands, width), "vec_id long, links long, joined long"), "vector-links")

@@ -255,6 +255,25 @@ def test_embeddings_equal_brute_force(spark, monkeypatch):
             assert (r.n_links, r.component_id, r.kept) == (n[r.vec_id], group[r.vec_id], group[r.vec_id] == r.vec_id)
 
 
+def test_equal_vectors_cost_as_much_as_one(spark, monkeypatch):
+    compared = []
+    links = embeddings._links
+    monkeypatch.setattr(embeddings, "_links", lambda dealt, *args: compared.append(dealt.count()) or links(dealt, *args))
+    x = np.random.default_rng(8).standard_normal((3, 32))
+    x[1] = x[0] + 0.01
+    rows = spark.range(20_000).selectExpr("id + 5 AS vec_id", f"array({','.join(map(str, x[0]))}) AS embedding")
+    others = spark.createDataFrame([(3, x[1].tolist()), (4, x[2].tolist()), (90_000, x[1].tolist())], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicate_vectors(rows.selectExpr("vec_id", "CAST(embedding AS array<double>) AS embedding").union(others))
+    assert compared == [3]
+    assert {tuple(r) for r in got.groupBy("n_links", "component_id").count().collect()} == {(20_001, 3, 20_002), (0, 4, 1)}
+
+
+def test_bands_grow_with_the_keys():
+    assert embeddings.band_count(18, 0.95) == embeddings.BANDS
+    for bits in (22, 30):
+        assert (1 - (1 - np.arccos(0.95) / np.pi)**bits)**embeddings.band_count(bits, 0.95) <= embeddings.MISSED
+
+
 def test_embeddings_of_each_length_are_compared(spark):
     rng = np.random.default_rng(3)
     long, short = rng.standard_normal((20, 32)).tolist(), rng.standard_normal((5, 16)).tolist()
