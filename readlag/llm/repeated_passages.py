@@ -29,6 +29,8 @@ from readlag.llm.wordhash import window_hashes, word_runs
 
 #: Words that are packed together.
 LOT_WORDS = 1_000_000
+#: Text for each bucket, which one task holds in memory with its windows.
+BUCKET_BYTES = 16 << 20
 PACKED = "bucket int, answer boolean, docs binary, counts binary, starts binary, hashes binary, aligned binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("answer", pa.bool_())]
                     + [(c, pa.binary()) for c in ("docs", "counts", "starts", "hashes", "aligned")])
@@ -246,19 +248,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, buckets: int | N
     A null or blank text has no words.  Rows without an id have no place in
     the order, so they are neither searched nor changed.  Repeated rows of one
     id are one document: its copies don't count as repeats of each other.
-    ``buckets`` is the number of hash ranges, by default the session's
-    ``spark.sql.shuffle.partitions``; a range should fit in a task's memory.
+    ``buckets`` is the number of hash ranges, each of which one task holds in
+    memory.  By default there is one for every ``BUCKET_BYTES`` of text, and at
+    least as many as ``spark.sql.shuffle.partitions``.
     """
     spark, block = docs.sparkSession, window // 2
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not buckets:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    grouped = lambda df: df.repartition(buckets, "bucket").groupBy("bucket")
     named = docs.where("doc_id is not null")
 
-    hits = named.mapInArrow(_probe(block, buckets), PACKED).groupBy("bucket").applyInArrow(_match(np.uint32, False, buckets), PACKED)
+    hits = grouped(named.mapInArrow(_probe(block, buckets), PACKED)).applyInArrow(_match(np.uint32, False, buckets), PACKED)
     texts = docs.withColumn("bucket", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(buckets)).cast("int")).otherwise(_home_column(buckets)))
     # Both passes over the texts group them alike, so Spark moves them once.
-    windows = (texts.groupBy("bucket").cogroup(hits.groupBy("bucket"))
+    windows = (grouped(texts).cogroup(grouped(hits))
                .applyInArrow(_extend(block, window, buckets), PACKED))
-    repeats = windows.groupBy("bucket").applyInArrow(_match(np.uint64, True, buckets), PACKED)
-    return (texts.groupBy("bucket").cogroup(repeats.groupBy("bucket"))
+    repeats = grouped(windows).applyInArrow(_match(np.uint64, True, buckets), PACKED)
+    return (grouped(texts).cogroup(grouped(repeats))
             .applyInArrow(_remove(window), "doc_id long, n_words long, n_removed long, kept_text string"))

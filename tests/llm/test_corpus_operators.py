@@ -130,7 +130,9 @@ def test_index_splits_overfull_buckets(spark, docs, tmp_path):
     assert len(sizes) > 4 and max(sizes) <= 10
 
 
-def test_repeats_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("bucket_bytes", [16 << 20, 40_000])
+def test_repeats_equal_brute_force(docs, rows, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
     named = {i: (t or "").encode().split() for i, t in rows if i is not None}
     first = {}
     for i in sorted(named):
