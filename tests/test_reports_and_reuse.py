@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -53,6 +54,7 @@ def test_report_of_the_preparation_job(spark, tiny_dir):
 def test_second_call_reuses_stages_until_the_input_changes(spark, tiny_dir, tmp_path):
     base = str(tmp_path / "tables")
     shutil.copytree(tiny_dir, base, ignore=shutil.ignore_patterns("documents*", "lineitem*", "pages*", "events*"))
+    os.chmod(base, 0o755)  # the folder of the given tables may be read-only
     first = fq.tfidf_feature_table(spark, base)
     folder = Pipeline(spark, base).folder
     attempt = finished_attempt(spark, f"{folder}/tfidf_features")
