@@ -179,7 +179,10 @@ RAW_COLUMNS = ["review_id", "user_id", "book_id", "date_added", "read_at",
 
 
 def _version_key() -> F.Column:
-    """Later versions sort higher; unparsable update times lose; text breaks ties."""
+    """Later versions sort higher; unparsable update times lose; text breaks ties.
+
+    The key holds every column of the record, so that the greatest key is the record.
+    """
     return F.struct(parse_event_time("date_updated").alias("t"), F.col("date_added"),
                     F.col("read_at"), F.col("started_at"), F.col("user_id"),
                     F.col("book_id"), F.col("date_updated"))
@@ -190,12 +193,11 @@ def latest_versions(raw: DataFrame, replaced: str | None = None) -> DataFrame:
 
     With ``replaced``, a column of that name tells whether there was another version.
     """
-    rec = F.struct(*[F.col(c) for c in RAW_COLUMNS[1:]])
     version = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\\N")) for c in RAW_COLUMNS[1:]])
     others = [(F.min(version) != F.max(version)).alias(replaced)] if replaced else []
     return (raw.groupBy("review_id")
-            .agg(F.max(F.struct(_version_key().alias("k"), rec.alias("r"))).alias("m"), *others)
-            .select("review_id", "m.r.*", *([replaced] if replaced else [])))
+            .agg(F.max(_version_key()).alias("m"), *others)
+            .select("review_id", *(f"m.{c}" for c in RAW_COLUMNS[1:]), *([replaced] if replaced else [])))
 
 
 @dataclass

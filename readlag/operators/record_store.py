@@ -25,7 +25,10 @@ def changed_records(old: DataFrame, new: DataFrame, key: str = "review_id") -> D
     """
     columns = [c for c in new.columns if c != key]
     side = lambda df, name: df.select(F.col(key).alias(f"{name}_key"), F.struct(*columns).alias(name))
-    both = side(old, "old").join(side(new, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    # Plain equality lets Spark join tables that are already grouped by the key as they lie; it leaves out null keys.
+    pairs = lambda part, same: side(old.where(part), "old").join(side(new.where(part), "new"), same, "full")
+    both = pairs(F.col(key).isNotNull(), F.col("old_key") == F.col("new_key")).union(
+        pairs(F.col(key).isNull(), F.col("old_key").eqNullSafe(F.col("new_key"))))
     differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in sorted(columns))))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differing) > 0, "updated")
     nothing = F.array().cast("array<string>")
