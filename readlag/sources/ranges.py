@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ class Layout(NamedTuple):
 CSV, JSON = Layout("\n", False), Layout("}", True)
 State = tuple[int, int]  # inside quotes (1) or not (0), and open objects
 COMPLETE, LAST, OPEN = 0, 1, 2
+#: Text that is scanned at once; the scan needs many times as much memory.
+LOT_BYTES = 1 << 20
 
 
 def has_large_files(spark: SparkSession, path: str) -> bool:
@@ -54,12 +57,13 @@ def _scan(pieces: pa.Array, state: State, layout: Layout) -> tuple[np.ndarray, S
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
-    """The rows of each batch by file and range."""
+    """The rows of each batch by file and range, in lots of about ``LOT_BYTES``."""
     for batch in batches:
         if len(batch):
             files = batch.column("file").dictionary_encode().indices.to_numpy()
             starts = batch.column("start").to_numpy()
-            cuts = [0, *(np.flatnonzero((np.diff(files) != 0) | (np.diff(starts) != 0)) + 1).tolist(), len(batch)]
+            lots = np.cumsum(pc.binary_length(batch.column("value")).to_numpy(zero_copy_only=False).astype(np.int64)) // LOT_BYTES
+            cuts = [0, *(np.flatnonzero((np.diff(files) != 0) | (np.diff(starts) != 0) | (np.diff(lots) != 0)) + 1).tolist(), len(batch)]
             for a, b in zip(cuts, cuts[1:]):
                 yield (batch.column("file")[a].as_py(), int(starts[a])), batch.slice(a, b - a)
 

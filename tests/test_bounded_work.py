@@ -23,3 +23,10 @@ def test_a_version_is_moved_once(spark, tmp_path):
     spark.createDataFrame([("a", "u", "1", NOON, NOON, NOON, NOON)], RAW).write.parquet(str(tmp_path / "log"))
     grouped = next(line for line in _plan(inter.latest_versions(spark.read.parquet(str(tmp_path / "log")))).splitlines() if "Aggregate" in line)
     assert grouped.count("read_at#") == 1
+
+
+def test_text_is_scanned_in_lots(monkeypatch):
+    monkeypatch.setattr(ranges, "LOT_BYTES", 1000, raising=False)
+    batch = pa.RecordBatch.from_pydict({"value": ["x" * 300] * 100, "file": ["f"] * 100, "start": [0] * 100})
+    parts = [part for _, part in ranges._ranges([batch])]
+    assert sum(len(part) for part in parts) == 100 and max(len(part) for part in parts) <= 4
