@@ -19,6 +19,11 @@ NOON = "Thu Jan 01 12:00:00 -0800 2015"
 RAW = ", ".join(f"{c} string" for c in inter.RAW_COLUMNS)
 
 
+def test_times_are_parsed_once(spark, tmp_path):
+    spark.createDataFrame([("a", "u", "1", NOON, NOON, NOON, NOON)], RAW).write.parquet(str(tmp_path / "log"))
+    assert _plan(ingest.interactions_from_raw(spark.read.parquet(str(tmp_path / "log")))).count("regexp_extract") == 3
+
+
 def test_a_version_is_moved_once(spark, tmp_path):
     spark.createDataFrame([("a", "u", "1", NOON, NOON, NOON, NOON)], RAW).write.parquet(str(tmp_path / "log"))
     grouped = next(line for line in _plan(inter.latest_versions(spark.read.parquet(str(tmp_path / "log")))).splitlines() if "Aggregate" in line)
