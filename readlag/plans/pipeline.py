@@ -109,7 +109,7 @@ class Pipeline:
 
     @cached_property
     def sequences(self) -> DataFrame:
-        return seq.encode_sequences(self.normalized, self.vocabulary)
+        return self.stage("sequences", lambda: seq.encode_sequences(self.normalized, self.vocabulary))
 
     @cached_property
     def documents(self) -> DataFrame:
@@ -162,8 +162,11 @@ class Pipeline:
 
     @cached_property
     def sequence_rows(self) -> DataFrame:
-        """The text-model table, with the dates that order its rows into batches."""
-        return self.stage("sequence_rows", lambda: feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences, keep_dates=True), "split")
+        """The text-model table, with the dates that order its rows into batches.
+
+        It is joined anew by each job, as every row would hold a copy of its book's text and ids.
+        """
+        return feat.sequence_table(self.splits, self.catalog, self.normalized, self.sequences, keep_dates=True)
 
     @cached_property
     def text_examples(self) -> DataFrame:

@@ -30,6 +30,20 @@ def test_a_version_is_moved_once(spark, tmp_path):
     assert grouped.count("read_at#") == 1
 
 
+def test_readings_hold_no_copy_of_their_book_text(spark, monkeypatch):
+    table = lambda row, schema: spark.createDataFrame([row], schema)
+    at = dt.datetime(2015, 1, 1)
+    p = Pipeline(spark, "unused")
+    vars(p).update(splits=table(("a", "u", 1, at, at, at + dt.timedelta(days=2), "train"), "review_id string, user_id string, book_id long, "
+                                "date_added timestamp_ntz, read_at timestamp_ntz, started_at timestamp_ntz, split string"),
+                   catalog=table((1, "eng", 100), "book_id long, language_code string, num_pages int"),
+                   normalized=table((1, "old sea"), "book_id long, modified_description string"),
+                   sequences=table((1, [2, 3], 2), "book_id long, encoded array<int>, encoded_length int"),
+                   pooled=table((1, [0.5]), "book_id long, vector array<double>"))
+    monkeypatch.setattr(Pipeline, "stage", lambda self, name, *_: pytest.fail(f"{name} is written"))
+    assert [(r.review_id, r.vector, r.delay_days) for r in p.text_examples.collect()] == [("a", [0.5], 2.0)]
+
+
 def test_text_is_scanned_in_lots(monkeypatch):
     monkeypatch.setattr(ranges, "LOT_BYTES", 1000, raising=False)
     batch = pa.RecordBatch.from_pydict({"value": ["x" * 300] * 100, "file": ["f"] * 100, "start": [0] * 100})
