@@ -61,11 +61,18 @@ def _complete(events: DataFrame, values: dict[str, str | int]) -> DataFrame:
 
 
 def cut_by_day(events: DataFrame, keys: list[str], most: int | None = None) -> DataFrame:
-    """Add ``part``: 0 for most histories; longer ones are cut between days into parts of about ``most`` events."""
-    day = F.to_date("time").alias("_day")
+    """Add ``part``: 0 for most histories; longer ones are cut between days into parts of about ``most`` events.
+
+    ``events`` are read several times, so they should come from a written table.
+    """
+    day, most = F.to_date("time").alias("_day"), most or PART_EVENTS
+    # Days are counted for long histories only, as most readers have few events a day.
+    long = written_copy(events.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > most).select(*keys), "long-readers")
+    if long.isEmpty():
+        return events.withColumn("part", F.lit(0))
     before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_day")) - F.col("_n")  # one row per reader and day
-    parts = written_copy(events.groupBy(*keys, day).agg(F.count("*").alias("_n"))
-                         .select(*keys, "_day", F.floor(before / (most or PART_EVENTS)).cast("int").alias("part")).where("part > 0"), "history-parts")
+    parts = written_copy(events.join(long, keys, "left_semi").groupBy(*keys, day).agg(F.count("*").alias("_n"))
+                         .select(*keys, "_day", F.floor(before / most).cast("int").alias("part")).where("part > 0"), "history-parts")
     return events.withColumn("_day", day).join(parts, [*keys, "_day"], "left").fillna(0, ["part"]).drop("_day")
 
 
@@ -140,10 +147,9 @@ def answer_in_order(events: DataFrame, keys: list[str]) -> DataFrame:
 
     ``events`` come from :func:`adds` and :func:`asks` and have ``keys``,
     ``part``, ``time`` and ``step``; they are taken by part, time (null first)
-    and step.  Adds ``n_rows``, ``label_sum``, ``n_books``, ``dot`` (the event's
+    and step.  They are read several times, so they should come from a written table.  Adds ``n_rows``, ``label_sum``, ``n_books``, ``dot`` (the event's
     vector times the sum of those before it) and ``own`` (times itself).
     """
-    events = written_copy(events, "history-events")
     size = events.agg(F.max(F.array_max("terms"))).first()[0]
     asked = events.schema["asked"].dataType.fields
     kinds = [T.LongType(), T.DoubleType(), T.LongType(), T.DoubleType(), T.DoubleType()]

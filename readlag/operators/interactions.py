@@ -250,7 +250,7 @@ def backlog_at_shelving(latest: DataFrame) -> DataFrame:
     asking = histories.asks(event(rows, "date_added", 1), "review_id", "user_id", "book_id", "date_added", "time_to_start_seconds")
     begun = histories.adds(event(waits, "date_added", 2), n_rows=1)
     names = ["user_id", "time", "step", *histories.NOTHING]
-    events = written_copy(asking.select(*names).unionByName(ended.select(*names)).unionByName(begun.select(*names)), "shelf-events")
+    events = asking.select(*names).unionByName(ended.select(*names)).unionByName(begun.select(*names))
     answers = histories.answer_in_order(histories.cut_by_day(events, ["user_id"]), ["user_id"])
     return answers.select("review_id", "user_id", "book_id", "date_added", F.col("n_rows").alias("n_waiting"),
                           F.col("time_to_start_seconds").cast("bigint"))

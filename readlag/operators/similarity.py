@@ -43,7 +43,8 @@ def closeness(asked: DataFrame, history: DataFrame, vectors: DataFrame, keys: li
     known = histories.adds(books.where("_known = 1").withColumn("step", F.lit(0)), n_books=1)
     asking = histories.asks(books.where("_asked = 1").withColumn("part", F.col("part") + F.coalesce("_parts", F.lit(0))).withColumn("step", F.lit(1)),
                             *keys, "book_id", "_known")
-    answers = histories.answer_in_order(known.unionByName(asking).drop("_parts", "_known", "_asked"), keys)
+    events = written_copy(known.unionByName(asking).drop("_parts", "_known", "_asked"), "history-events")
+    answers = histories.answer_in_order(events, keys)
     return answers.select(*keys, "book_id", F.try_divide("dot", "n_books").alias(name), _excluding_self("dot", "own", "n_books", "_known"))
 
 

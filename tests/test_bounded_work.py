@@ -19,6 +19,10 @@ NOON = "Thu Jan 01 12:00:00 -0800 2015"
 RAW = ", ".join(f"{c} string" for c in inter.RAW_COLUMNS)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_times_are_parsed_once(spark, tmp_path):
     spark.createDataFrame([("a", "u", "1", NOON, NOON, NOON, NOON)], RAW).write.parquet(str(tmp_path / "log"))
     assert _plan(ingest.interactions_from_raw(spark.read.parquet(str(tmp_path / "log")))).count("regexp_extract") == 3
@@ -30,6 +34,21 @@ def test_a_version_is_moved_once(spark, tmp_path):
     assert grouped.count("read_at#") == 1
 
 
+def test_shelf_events_are_not_written(spark, monkeypatch):
+    written, copy = [], inter.written_copy
+
+    def counted(df, name):
+        table = copy(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(inter, "written_copy", counted)
+    monkeypatch.setattr(histories, "written_copy", counted)
+    rows = spark.createDataFrame([(str(k), f"u{k}", "1", NOON, NOON, NOON, NOON) for k in range(50)], RAW)
+    assert inter.backlog_at_shelving(rows).count() == 50
+    assert sum(written) == 50
+
+
 def test_readings_hold_no_copy_of_their_book_text(spark, monkeypatch):
     table = lambda row, schema: spark.createDataFrame([row], schema)
     at = dt.datetime(2015, 1, 1)
