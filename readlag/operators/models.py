@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -190,12 +190,13 @@ def _partial_gradient(w: np.ndarray, b: float):
 
     def run(batches):
         sums = np.zeros(4 + 2 * len(w))
-        for pdf in batches:
-            if len(pdf):
-                x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
-                e = x @ np.append(w, b) - pdf["y"].to_numpy(dtype=float)
-                sums += np.concatenate([[len(e), e @ e], e @ x, np.sign(e) @ x])
-        yield pd.DataFrame({"sums": [sums]})
+        for batch in batches:
+            if len(batch):
+                x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(w))
+                e = x @ w + b - batch.column("y").to_numpy(zero_copy_only=False)
+                signs = np.sign(e)
+                sums += np.concatenate([[len(e), e @ e], e @ x, [e.sum()], signs @ x, [signs.sum()]])
+        yield pa.RecordBatch.from_arrays([pa.array([sums])], ["sums"])
 
     return run
 
@@ -225,7 +226,7 @@ def fit_blended_linear(train: DataFrame, x: str, y: str, dim: int, epochs: int =
     history = [(0, w.copy(), b)]
     schema = "sums array<double>"
     for epoch in range(1, epochs + 1):
-        parts = flat.mapInPandas(_partial_gradient(w, b), schema).select(F.posexplode("sums").alias("place", "part"))
+        parts = flat.mapInArrow(_partial_gradient(w, b), schema).select(F.posexplode("sums").alias("place", "part"))
         n, sse, *sums = (total for _, total in sorted(parts.groupBy("place").agg(F.sum("part")).collect()))
         if not n:
             break
