@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,38 +68,16 @@ class ForestSettings:
     feature_subset: str = "all"
 
 
-#: Bins of a feature, the number that Spark's trees use, and groups of rows that share all their bins.
-BINS, GROUPS = 32, 4
-
-
-def row_groups(rows: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Rows added up to at most ``GROUPS`` for each combination of ``features``: the mean ``label`` and the number of ``rows``."""
-    group = F.pmod(F.xxhash64(*rows.columns), F.lit(GROUPS)).alias("_group")
-    return rows.groupBy(*features, group).agg(F.avg(label).alias(label), F.count("*").cast("double").alias("rows")).drop("_group")
-
-
 def fit_forest(train: DataFrame, features: list[str], label: str = "time_to_start_seconds",
                settings: ForestSettings | None = None) -> PipelineModel:
-    """Fit a forest on all rows of ``train``.
-
-    Trees see only in which bin a feature lies, so rows with the same bins are
-    added up first, and trees draw weighted groups.  Their number is bounded by
-    the bins, however many rows there are.
-    """
     s = settings or ForestSettings()
-    train = train.select(label, *features)
-    values = train.agg(*(F.approx_count_distinct(c).alias(c) for c in features)).first()
-    many = [c for c in features if values[c] > BINS]
-    inputs = [f"{c}_bin" if c in many else c for c in features]
-    stages = [QuantileDiscretizer(inputCols=many, outputCols=[f"{c}_bin" for c in many], numBuckets=BINS, handleInvalid="keep").fit(train)] if many else []
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    groups = row_groups(PipelineModel(stages[:-1]).transform(train), inputs, label)
-    # The groups are few and small but take long to learn from, so every core gets a share.
-    groups = stages[-1].transform(groups.repartition(train.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions(*inputs)).persist()
-    forest = RandomForestRegressor(featuresCol="features", labelCol=label, weightCol="rows", numTrees=s.num_trees, maxDepth=s.max_depth,
-                                   maxBins=BINS, seed=s.seed, featureSubsetStrategy=s.feature_subset).fit(groups)
-    groups.unpersist()
-    return PipelineModel([*stages, forest])
+    pipe = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="features"),
+        RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=s.num_trees,
+                              maxDepth=s.max_depth, seed=s.seed,
+                              featureSubsetStrategy=s.feature_subset)])
+    # Neighbours that are alike take the same paths through the trees, which is faster; the trees learn from the same rows.
+    return pipe.fit(train.sortWithinPartitions(*reversed(features)))
 
 
 def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str, ...] = HELD_OUT,
@@ -112,7 +90,7 @@ def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str
     train = features_df.filter(F.col("split") == "train")
     model = fit_forest(train, features, label, settings)
     held = features_df.filter(F.col("split").isin(list(splits)))
-    predictions = model.transform(held).select(*held.columns, "prediction")
+    predictions = model.transform(held).drop("features")
     return model, predictions, every_split(error_metrics(predictions, label, "prediction", ["split"]), splits)
 
 
