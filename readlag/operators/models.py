@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,16 +68,50 @@ class ForestSettings:
     feature_subset: str = "all"
 
 
+#: Bins of a feature, the number that Spark's trees use, and groups of rows that share all their bins.
+BINS, GROUPS = 32, 4
+
+
+def feature_bins(train: DataFrame, features: list[str]) -> tuple[list[Bucketizer], list[str]]:
+    """Bins with about equally many rows for each of ``features`` with many values; returns also the columns to learn from.
+
+    The largest value has a bin of its own, as a lone extreme would spoil the forecasts for all rows that share its bin.
+    """
+    values = train.agg(*(F.approx_count_distinct(c).alias(c) for c in features)).first()
+    many = [c for c in features if values[c] > BINS]
+    if not many:
+        return [], features
+    edges = train.approxQuantile(many, [k / BINS for k in range(1, BINS + 1)], 0.001)
+    bins = Bucketizer(inputCols=many, outputCols=[f"{c}_bin" for c in many], splitsArray=[[-math.inf, *sorted(set(e)), math.inf] for e in edges])
+    return [bins], [f"{c}_bin" if c in many else c for c in features]
+
+
+def row_groups(rows: DataFrame, features: list[str], label: str) -> DataFrame:
+    """Rows added up to at most ``GROUPS`` for each combination of ``features``: the mean ``label`` and the number of ``rows``."""
+    group = F.pmod(F.xxhash64(*rows.columns), F.lit(GROUPS)).alias("_group")
+    return rows.groupBy(*features, group).agg(F.avg(label).alias(label), F.count("*").cast("double").alias("rows")).drop("_group")
+
+
 def fit_forest(train: DataFrame, features: list[str], label: str = "time_to_start_seconds",
                settings: ForestSettings | None = None) -> PipelineModel:
+    """Fit a forest on all rows of ``train``.
+
+    Trees see only in which bin a feature lies, so rows with the same bins are
+    added up first, and trees draw weighted groups.  Their number is bounded by
+    the bins, however many rows there are.
+    """
     s = settings or ForestSettings()
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=s.num_trees,
-                              maxDepth=s.max_depth, seed=s.seed,
-                              featureSubsetStrategy=s.feature_subset)])
-    # Neighbours that are alike take the same paths through the trees, which is faster; the trees learn from the same rows.
-    return pipe.fit(train.sortWithinPartitions(*reversed(features)))
+    train = train.select(label, *features)
+    bins, inputs = feature_bins(train, features)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    # Spark marks bins as categories, which have no order; the sum with zero drops that mark.
+    groups = row_groups(PipelineModel(bins).transform(train).select(label, *((F.col(c) + 0).alias(c) for c in inputs)), inputs, label)
+    # Neighbours that are alike take the same paths through the trees, which is faster.
+    groups = groups.repartition(train.sparkSession.sparkContext.defaultParallelism).sortWithinPartitions(*reversed(inputs))
+    # Spark looks for the bins in maxBins**2 rows, which are more than there are groups, so it misses none.
+    forest = RandomForestRegressor(featuresCol="features", labelCol=label, weightCol="rows", numTrees=s.num_trees, maxDepth=s.max_depth,
+                                   maxBins=1000, cacheNodeIds=True, seed=s.seed, featureSubsetStrategy=s.feature_subset)
+    return PipelineModel([*bins, assembler, forest.fit(assembler.transform(groups))])
 
 
 def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str, ...] = HELD_OUT,
@@ -90,7 +124,7 @@ def forest_errors(features_df: DataFrame, features: list[str], splits: tuple[str
     train = features_df.filter(F.col("split") == "train")
     model = fit_forest(train, features, label, settings)
     held = features_df.filter(F.col("split").isin(list(splits)))
-    predictions = model.transform(held).drop("features")
+    predictions = model.transform(held).select(*held.columns, "prediction")
     return model, predictions, every_split(error_metrics(predictions, label, "prediction", ["split"]), splits)
 
 

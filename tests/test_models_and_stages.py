@@ -119,6 +119,22 @@ def test_forest_finds_a_rare_kind(spark):
     assert mdl.error_metrics(model.transform(rows), "time_to_start_seconds", "prediction", []).first().rmse_days < 0.5
 
 
+def test_forest_learns_from_bounded_groups_of_all_rows(spark):
+    # Made-up rows: many page counts, one of them far above the others.
+    rows = spark.range(20_000).selectExpr("CAST(id % 2 AS INT) AS kind", "CAST(IF(id = 77, 1e6, id % 3000) AS DOUBLE) AS pages",
+                                          f"{mdl.DAY} * (id % 3000) AS time_to_start_seconds")
+    bins, inputs = mdl.feature_bins(rows, ["kind", "pages"])
+    assert inputs == ["kind", "pages_bin"]
+    binned = bins[0].transform(rows)
+    assert binned.groupBy("pages_bin").count().orderBy(F.desc("pages_bin")).first()["count"] == 1  # the extreme is alone
+    groups = mdl.row_groups(binned.select("time_to_start_seconds", *inputs), inputs, "time_to_start_seconds")
+    n, total, count = groups.selectExpr("sum(rows)", "sum(rows * time_to_start_seconds)", "count(*)").first()
+    assert n == 20_000 and math.isclose(total, rows.agg(F.sum("time_to_start_seconds")).first()[0])
+    assert count <= 2 * (mdl.BINS + 1) * mdl.GROUPS
+    forest = mdl.fit_forest(rows, ["kind", "pages"], settings=mdl.ForestSettings(num_trees=3, max_depth=5)).stages[-1]
+    assert " <= " in forest.toDebugString and " in {" not in forest.toDebugString  # bins are ordered, not categories
+
+
 def test_text_regressor_learns_a_planted_signal(spark):
     x = np.random.default_rng(4).normal(size=(300, 3))
     y = x @ [4.0, -2.0, 0.0] + 7
